@@ -76,3 +76,8 @@ def ratio_pct(num: Column, den: Column, places: int | None = None) -> Column:
         return F.try_divide(num.cast("double") * 100, den.cast("double"))
     exact = F.try_divide(num.cast("decimal(38,0)") * 100, den.cast("decimal(38,0)"))
     return F.round(exact, places).cast("double")
+
+
+def stacked_rows(names: list[str], rows: list[list[Column]]) -> Column:
+    """A generator expression giving one output row per entry of ``rows``."""
+    return F.inline(F.array(*[F.struct(*[v.alias(n) for n, v in zip(names, r)]) for r in rows]))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import full_name, is_status
 from quarry.plans.common import (DEFAULT_AS_OF, date_lit, order_lines, orders,
-                                 ratio_pct)
+                                 ratio_pct, stacked_rows)
 from quarry.sources.catalog import read_table
 
 # ---------------------------------------------------------------- per shopper
@@ -354,12 +354,11 @@ def sales_funnel(spark: SparkSession, base: str) -> DataFrame:
         F.count_distinct("customer_id").alias("buyers"),
         F.count_distinct(F.when(is_status("status", "delivered"), F.col("customer_id"))).alias("delivered"),
     )
-    stages = counts.select(F.inline(F.array(
-        F.struct(F.lit(1).alias("stage_order"), F.lit("Total Customers").alias("stage"),
-                 total.cast("bigint").alias("count")),
-        F.struct(F.lit(2), F.lit("Customers with Orders"), F.col("buyers").cast("bigint")),
-        F.struct(F.lit(3), F.lit("Delivered Orders"), F.col("delivered").cast("bigint")),
-    )))
+    stages = counts.select(stacked_rows(["stage_order", "stage", "count"], [
+        [F.lit(1), F.lit("Total Customers"), total.cast("bigint")],
+        [F.lit(2), F.lit("Customers with Orders"), F.col("buyers").cast("bigint")],
+        [F.lit(3), F.lit("Delivered Orders"), F.col("delivered").cast("bigint")],
+    ]))
     return stages.withColumn("percentage", ratio_pct(F.col("count"), total, 2))
 
 
@@ -500,12 +499,12 @@ def kpi_report(spark: SparkSession, base: str) -> DataFrame:
         F.avg("total_amount").alias("aov"),
     )
     shoppers = read_table(spark, base, "shoppers", "customer_id").agg(F.count(F.lit(1))).scalar()
-    return figures.select(F.inline(F.array(
-        F.struct(F.lit("Total Revenue").alias("metric"), _money(F.col("rev")).alias("value")),
-        F.struct(F.lit("Total Orders"), F.format_number(F.col("n"), 0)),
-        F.struct(F.lit("Average Order Value"), _money(F.col("aov"))),
-        F.struct(F.lit("Total Customers"), F.format_number(shoppers, 0)),
-    )))
+    return figures.select(stacked_rows(["metric", "value"], [
+        [F.lit("Total Revenue"), _money(F.col("rev"))],
+        [F.lit("Total Orders"), F.format_number(F.col("n"), 0)],
+        [F.lit("Average Order Value"), _money(F.col("aov"))],
+        [F.lit("Total Customers"), F.format_number(shoppers, 0)],
+    ]))
 
 
 KPI_REPORT_SQL = f"""
@@ -569,10 +568,11 @@ def recent_orders_slice(spark: SparkSession, base: str, n: int = 5, start: int =
     numbered = with_position(o, [("order_date", False, False), ("order_id", True, True)], "position")
     total = o.agg(F.count(F.lit(1))).scalar()
     pos = F.col("position")
-    parts = F.filter(F.array(
-        F.when(pos < n, F.lit("head")),
-        F.when(pos >= total - n, F.lit("tail")),
-        F.when((pos >= start) & (pos < stop), F.lit("slice"))), lambda x: x.isNotNull())
+    none = F.array().cast("array<string>")
+    parts = F.concat(
+        F.when(pos < n, F.array(F.lit("head"))).otherwise(none),
+        F.when(pos >= total - n, F.array(F.lit("tail"))).otherwise(none),
+        F.when((pos >= start) & (pos < stop), F.array(F.lit("slice"))).otherwise(none))
     return (numbered.filter((pos < n) | (pos >= total - n) | ((pos >= start) & (pos < stop)))
             .select(F.explode(parts).alias("part"), "position", "order_id", "order_date", "total_amount"))
 
