@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+
+
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,18 +15,6 @@ from quarry.sources.catalog import read_table
 DEFAULT_AS_OF = dt.date(2025, 1, 1)
 
 
-def as_date(value) -> dt.date:
-    if isinstance(value, dt.datetime):
-        return value.date()
-    if isinstance(value, dt.date):
-        return value
-    return dt.date.fromisoformat(str(value))
-
-
-def date_lit(value) -> Column:
-    return F.lit(as_date(value))
-
-
 def distinct_on(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key``.  Rows sharing a key are exact copies, so any one
     will do; the partial aggregate behind ``dropDuplicates`` collapses copies

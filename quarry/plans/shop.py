@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.text import full_name, is_status
-from quarry.plans.common import (DEFAULT_AS_OF, date_lit, order_lines, orders,
-                                 ratio_pct, stacked_rows)
+from quarry.functions.dates import date_lit
+from quarry.plans.common import DEFAULT_AS_OF, order_lines, orders, ratio_pct, stacked_rows
 from quarry.sources.catalog import read_table
 
 # ---------------------------------------------------------------- per shopper

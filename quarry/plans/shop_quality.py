@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from quarry.functions.text import (WHITESPACE_CLASS, email_domain, email_user, full_name,
                                    strip_to_null, strip_ws, title_case_names)
 from quarry.operators.cleaning import null_report as null_report_of
-from quarry.plans.common import DEFAULT_AS_OF, date_lit, orders, stacked_rows
+from quarry.functions.dates import date_lit
+from quarry.plans.common import DEFAULT_AS_OF, orders, stacked_rows
 from quarry.sources.catalog import read_table
 
 _WS_SQL = "[\\t\\n\\x0B\\f\\r\\p{Z}]"
