@@ -23,7 +23,7 @@ def date_lit(value) -> Column:
 def parse_day_first(c) -> Column:
     """``dd-MM-yyyy`` text to a date; text that is not a valid date gives NULL."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_to_date(col, F.lit("dd-MM-yyyy")) if hasattr(F, "try_to_date") else F.to_date(col, "dd-MM-yyyy")
+    return F.try_to_date(col, "dd-MM-yyyy")
 
 
 def parse_time_hour(c) -> Column:
