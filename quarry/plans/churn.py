@@ -317,23 +317,27 @@ def churn_feature_scaling(spark: SparkSession, base: str, seed: int = 42) -> Dat
 # ---------------------------------------------------------------- models
 
 _RUNS: dict = {}
+# Share of the reference's trees and boosting rounds used by the registered
+# jobs, which must finish quickly; pass rounds=1.0 for the full settings.
+QUICK_ROUNDS = 0.1
 
 
-def _run(spark: SparkSession, base: str, seed: int = 42) -> dict:
+def _run(spark: SparkSession, base: str, seed: int = 42, rounds: float = QUICK_ROUNDS) -> dict:
     """Fitted preparation and models for one dataset, kept for this session so
     the training, bundle and scoring jobs share one fit."""
-    key = (id(spark), base, seed)
+    key = (id(spark), base, seed, rounds)
     if key not in _RUNS:
         cd = mdl.prepare(read_table(spark, base, "subscribers"), seed=seed)
-        results, fitted = mdl.train_and_compare(cd)
+        results, fitted = mdl.train_and_compare(cd, mdl.model_specs(rounds=rounds))
         _RUNS[key] = {"cd": cd, "results": results, "fitted": fitted}
     return _RUNS[key]
 
 
-def churn_model_training(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+def churn_model_training(spark: SparkSession, base: str, target: str | None = None,
+                         rounds: float = QUICK_ROUNDS) -> DataFrame:
     """Fit five classifiers on the training rows, compare them on the test
     rows and save the leader."""
-    run = _run(spark, base)
+    run = _run(spark, base, rounds=rounds)
     board = mdl.leaderboard_frame(spark, run["results"])
     best = board.filter("is_best").select("model").first()[0]
     target = target or fresh_dir(spark, "churn-leader")
