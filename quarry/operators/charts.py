@@ -69,7 +69,9 @@ def histogram(df: DataFrame, col: str, bins: int = 10, by: str | None = None,
     counts = d.groupBy("group", bin_index(F.col("x"), inner).alias("bin")).agg(F.count(F.lit(1)).alias("count"))
     sizes = d.groupBy("group").agg(F.count(F.lit(1)).alias("__n"))
     grid = sizes.select("group", "__n", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))).alias("bin"))
-    out = grid.join(counts, ["group", "bin"], "left").select(
+    c = counts.select(F.col("group").alias("__g"), F.col("bin").alias("__b"), "count")
+    j = grid.join(c, grid["group"].eqNullSafe(c["__g"]) & (grid["bin"] == c["__b"]), "left")
+    out = j.select(
         "group", F.col("bin").cast("int").alias("bin"),
         (F.lit(lo) + F.col("bin") * F.lit(width)).alias("bin_lo"),
         (F.lit(lo) + (F.col("bin") + 1) * F.lit(width)).alias("bin_hi"),
@@ -192,12 +194,14 @@ def bootstrap_ci(df: DataFrame, x: str, y: str, id_col: str, by: str, n_boot: in
                                   F.col(y).cast("double").alias("y"), F.col(id_col).cast("string").alias("__id"))
     reps = d.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
     w = poisson_weight(F.lit(seed), F.col("__id"), F.col("b"))
+    # Decimal sums are exact, so the result does not depend on summation order.
     sums = reps.withColumn("w", w).groupBy("group", "x", "b").agg(
-        F.sum(F.col("w") * F.col("y")).alias("sw"), F.sum("w").alias("w"))
-    means = sums.filter(F.col("w") > 0).withColumn("m", F.col("sw") / F.col("w"))
+        F.sum((F.col("w") * F.col("y")).cast("decimal(30,8)")).alias("sw"), F.sum("w").alias("w"))
+    means = sums.filter(F.col("w") > 0).withColumn("m", (F.col("sw") / F.col("w")).cast("double"))
     alpha = (1 - level) / 2
     ci = quantile_columns(means, "m", {"ci_low": alpha, "ci_high": 1 - alpha}, by=["group", "x"]).drop("n")
-    base = d.groupBy("group", "x").agg(F.count(F.lit(1)).alias("n"), F.avg("y").alias("mean_y"))
+    base = d.groupBy("group", "x").agg(F.count(F.lit(1)).alias("n"),
+                                       F.avg(F.col("y").cast("decimal(30,8)")).cast("double").alias("mean_y"))
     return base.join(ci, ["group", "x"], "left").select("group", "x", "n", "mean_y", "ci_low", "ci_high")
 
 

@@ -327,7 +327,8 @@ def _run(spark: SparkSession, base: str, seed: int = 42, rounds: float = QUICK_R
     the training, bundle and scoring jobs share one fit."""
     key = (id(spark), base, seed, rounds)
     if key not in _RUNS:
-        cd = mdl.prepare(read_table(spark, base, "subscribers"), seed=seed)
+        cd = mdl.prepare(read_table(spark, base, "subscribers"), seed=seed,
+                         work_dir=fresh_dir(spark, "churn-split"))
         results, fitted = mdl.train_and_compare(cd, mdl.model_specs(rounds=rounds))
         _RUNS[key] = {"cd": cd, "results": results, "fitted": fitted}
     return _RUNS[key]
