@@ -66,9 +66,10 @@ def test_neighbour_window_matches_rows_frame(spark, tied, ranges):
         assert a[1] == b[1]
 
 
-def test_exact_quantiles_match_numpy(spark, tied):
+@pytest.mark.parametrize("in_memory", [True, False])
+def test_exact_quantiles_match_numpy(spark, tied, in_memory):
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    got = exact_quantiles(tied, "v", probs, by=["g"]).collect()
+    got = exact_quantiles(tied, "v", probs, by=["g"], in_memory=in_memory).collect()
     pdf = tied.toPandas()
     for r in got:
         vals = pdf[(pdf["g"] == r["g"]) if r["g"] is not None else pdf["g"].isna()]["v"].dropna().to_numpy(float)
