@@ -421,3 +421,17 @@ def churn_feature_importance(spark: SparkSession, base: str, top: int = 15) -> D
     order = sorted(range(len(names)), key=lambda i: (-imp[i], i))[:top]
     rows = [(r + 1, names[i], float(imp[i])) for r, i in enumerate(order)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
+
+
+def churn_scoring_stream(spark: SparkSession, base: str, bundle: str | None = None,
+                         target: str | None = None) -> DataFrame:
+    """Score customers as their rows arrive on a stream and append the scores
+    to a table; the checkpoint under ``target`` lets a restart resume without
+    skipping or repeating rows, and repeated copies are scored once."""
+    from quarry.streaming import incremental
+
+    bundle = bundle or _bundle_path(spark, base)
+    model, meta = mdl.load_bundle(spark, bundle)
+    rows = incremental.stream_table(spark, base, "subscribers").dropDuplicates(["customerID"])
+    scores = mdl.score_customers(model, rows, meta.get("model_version", mdl.MODEL_VERSION))
+    return incremental.append_scores(spark, scores, target or fresh_dir(spark, "churn-score-stream"))
