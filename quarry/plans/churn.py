@@ -435,3 +435,31 @@ def churn_scoring_stream(spark: SparkSession, base: str, bundle: str | None = No
     rows = incremental.stream_table(spark, base, "subscribers").dropDuplicates(["customerID"])
     scores = mdl.score_customers(model, rows, meta.get("model_version", mdl.MODEL_VERSION))
     return incremental.append_scores(spark, scores, target or fresh_dir(spark, "churn-score-stream"))
+
+
+def churn_tree_contributions(spark: SparkSession, base: str, model: str = "weighted_boosting",
+                             target: str | None = None) -> DataFrame:
+    """TreeSHAP contributions of every feature to the boosted model's margin
+    for every customer, with each feature's mean absolute contribution.
+
+    Contributions plus ``base_value`` add up to ``margin`` row by row.  The
+    long table is written once under ``target`` and read back, so the mean
+    over all rows and the per-row values come from one computation."""
+    from pyspark.ml import PipelineModel
+
+    from quarry.ml import explain
+
+    run = _run(spark, base)
+    fitted = run["fitted"][model]
+    booster = fitted.stages[-1]
+    tree_dir = fresh_dir(spark, "churn-trees")
+    booster.write().overwrite().save(tree_dir)
+    trees = explain.read_trees(spark, tree_dir, list(booster.treeWeights))
+    rows = PipelineModel(stages=fitted.stages[:-1]).transform(subscribers(spark, base))
+    contrib = explain.contributions(spark, rows, "customerID", "features", run["cd"].names, trees)
+    target = target or fresh_dir(spark, "churn-contributions")
+    contrib.write.parquet(target)
+    written = spark.read.schema(contrib.schema).parquet(target)
+    means = explain.mean_abs_contribution(written)
+    return written.join(F.broadcast(means), "feature").select(
+        "customerID", "feature", "contribution", "base_value", "margin", "mean_abs_contribution")
