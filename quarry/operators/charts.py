@@ -127,8 +127,9 @@ def box_stats(df: DataFrame, cols, by: str, whis: float = 1.5) -> DataFrame:
     q = quantile_columns(long, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["column_name", "__g"])
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("__lo", F.col("q1") - whis * iqr).withColumn("__hi", F.col("q3") + whis * iqr)
-    j = long.join(q, [long["column_name"] == q["column_name"], long["__g"].eqNullSafe(q["__g"])]).select(
-        long["column_name"], long["__g"], "value", "n", "q1", "median", "q3", "__lo", "__hi")
+    q = q.withColumnsRenamed({"column_name": "__qc", "__g": "__qg"})
+    j = long.join(q, [F.col("column_name") == F.col("__qc"), F.col("__g").eqNullSafe(F.col("__qg"))]).select(
+        "column_name", "__g", "value", "n", "q1", "median", "q3", "__lo", "__hi")
     v = F.col("value")
     inside = (v >= F.col("__lo")) & (v <= F.col("__hi"))
     return j.groupBy("column_name", "__g").agg(

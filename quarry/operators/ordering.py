@@ -166,36 +166,43 @@ def with_position(df: DataFrame, order, name: str = "position", ranges: int | No
     return out
 
 
-def running_total(df: DataFrame, value: str, order_col: str, by: list[str] | None = None,
-                  name: str = "running_total", ranges: int | None = None) -> DataFrame:
+def running_total(df: DataFrame, value, order_col: str, by: list[str] | None = None,
+                  name="running_total", ranges: int | None = None) -> DataFrame:
     """Sum of ``value`` over rows with ``order_col`` at or below this row's, within
     groups ``by`` (NULL is a group); tied keys share one total (a RANGE frame).
+    ``value`` and ``name`` may be lists, to run several totals in one pass.
 
     Rows are first summed per (group, key) with a map-side partial aggregate, so
     a hot key or group shrinks before any shuffle; the running sum then runs over
     the distinct keys, range by range, and is joined back on (group, key).
     """
     by = list(by or [])
-    per_key = df.groupBy(*by, order_col).agg(F.sum(value).alias("__v"))
+    values = [value] if isinstance(value, str) else list(value)
+    names = [name] if isinstance(name, str) else list(name)
+    sums = [f"__v{i}" for i in range(len(values))]
+    per_key = df.groupBy(*by, order_col).agg(*[F.sum(v).alias(s) for v, s in zip(values, sums)])
     keyed = with_ranges(per_key, [*by, order_col], ranges)
     w_local = (Window.partitionBy("__range", *by).orderBy("__key")
                .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = keyed.withColumn("__local", F.sum("__v").over(w_local))
+    local = keyed.withColumns({f"__l{i}": F.sum(s).over(w_local) for i, s in enumerate(sums)})
     renamed = {c: f"__g{i}" for i, c in enumerate(by)}
-    totals = (keyed.groupBy("__range", *by).agg(F.sum("__v").alias("__t"))
+    totals = (keyed.groupBy("__range", *by).agg(*[F.sum(s).alias(f"__t{i}") for i, s in enumerate(sums)])
               .select(F.col("__range").alias("__r"), *[F.col(c).alias(a) for c, a in renamed.items()],
-                      "__t"))
+                      *[f"__t{i}" for i in range(len(sums))]))
     w_prev = (Window.partitionBy(*renamed.values()).orderBy("__r")
               .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.withColumn("__offset", F.sum("__t").over(w_prev)).drop("__t")
+    offsets = totals.select("__r", *renamed.values(),
+                            *[F.sum(f"__t{i}").over(w_prev).alias(f"__o{i}") for i in range(len(sums))])
     join_cond = [F.col("__range") == F.col("__r")] + [
         F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
-    off, loc = F.col("__offset"), F.col("__local")
-    total = F.when(off.isNull() & loc.isNull(), F.lit(None)).otherwise(
-        F.coalesce(off, F.lit(0)) + F.coalesce(loc, F.lit(0)))
+    outs = []
+    for i, n in enumerate(names):
+        off, loc = F.col(f"__o{i}"), F.col(f"__l{i}")
+        outs.append(F.when(off.isNull() & loc.isNull(), F.lit(None)).otherwise(
+            F.coalesce(off, F.lit(0)) + F.coalesce(loc, F.lit(0))).alias(n))
     key_names = {c: f"__j{i}" for i, c in enumerate([*by, order_col])}
     cum = (local.join(offsets, join_cond, "left")
-           .select(*[F.col(c).alias(a) for c, a in key_names.items()], total.alias(name)))
+           .select(*[F.col(c).alias(a) for c, a in key_names.items()], *outs))
     cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in key_names.items()]
     return df.join(cum, cond, "left").drop(*key_names.values())
 

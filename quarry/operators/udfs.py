@@ -63,6 +63,6 @@ def apply_grouped(df: DataFrame, by: str, value: str) -> DataFrame:
     m2 = F.col("__m2") + F.col("__sm2") - n * mean * mean
     sd = F.when(n > 1, F.sqrt(F.greatest(m2, F.lit(0.0)) / (n - 1)))
     stats = stats.withColumn("mean", mean).withColumn("sd", sd)
-    med = quantile_columns(clean, value, {"median": 0.5}, by=[by]).drop("n")
-    j = stats.join(med, stats[by].eqNullSafe(med[by]), "left").drop(med[by])
+    med = quantile_columns(clean, value, {"median": 0.5}, by=[by]).drop("n").withColumnRenamed(by, "__mk")
+    j = stats.join(med, F.col(by).eqNullSafe(F.col("__mk")), "left")
     return j.select(by, "n", "mean", "median", "sd", "min", "max")

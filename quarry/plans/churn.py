@@ -269,8 +269,9 @@ def violin_stats(spark: SparkSession, base: str, column: str = "MonthlyCharges",
     dens = charts.kde(s, column, by, grid=100, cut=2)
     q = quantile_columns(s.select(F.col(by).cast("string").alias("group"), column), column,
                          {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["group"]).drop("n")
-    return dens.join(q, dens["group"].eqNullSafe(q["group"])).select(
-        dens["group"], "point", "x", "density", "q1", "median", "q3")
+    q = q.withColumnRenamed("group", "__qg")
+    return dens.join(q, F.col("group").eqNullSafe(F.col("__qg"))).select(
+        "group", "point", "x", "density", "q1", "median", "q3")
 
 
 # ---------------------------------------------------------------- split and features
@@ -322,13 +323,24 @@ _RUNS: dict = {}
 QUICK_ROUNDS = 0.1
 
 
+_PREPARED: dict = {}
+
+
+def _prepared(spark: SparkSession, base: str, seed: int = 42) -> mdl.ChurnData:
+    """The split and fitted preparation of one dataset, written once per session."""
+    key = (id(spark), base, seed)
+    if key not in _PREPARED:
+        _PREPARED[key] = mdl.prepare(read_table(spark, base, "subscribers"), seed=seed,
+                                     work_dir=fresh_dir(spark, "churn-split"))
+    return _PREPARED[key]
+
+
 def _run(spark: SparkSession, base: str, seed: int = 42, rounds: float = QUICK_ROUNDS) -> dict:
     """Fitted preparation and models for one dataset, kept for this session so
     the training, bundle and scoring jobs share one fit."""
     key = (id(spark), base, seed, rounds)
     if key not in _RUNS:
-        cd = mdl.prepare(read_table(spark, base, "subscribers"), seed=seed,
-                         work_dir=fresh_dir(spark, "churn-split"))
+        cd = _prepared(spark, base, seed)
         results, fitted = mdl.train_and_compare(cd, mdl.model_specs(rounds=rounds))
         _RUNS[key] = {"cd": cd, "results": results, "fitted": fitted}
     return _RUNS[key]
@@ -463,3 +475,32 @@ def churn_tree_contributions(spark: SparkSession, base: str, model: str = "weigh
     means = explain.mean_abs_contribution(written)
     return written.join(F.broadcast(means), "feature").select(
         "customerID", "feature", "contribution", "base_value", "margin", "mean_abs_contribution")
+
+
+def churn_neural_network(spark: SparkSession, base: str, max_epochs: int = 100, iterations_per_epoch: int = 5,
+                         patience: int = 15, target: str | None = None) -> DataFrame:
+    """Train a network with four sigmoid hidden layers (256, 128, 64, 32) on
+    min-max features, stopping when validation AUC has not improved for
+    ``patience`` epochs; log loss and AUC of both sets per epoch and save the
+    best epoch's model with its preparation."""
+    from pyspark.ml import PipelineModel
+
+    from quarry.ml import network
+
+    cd = _prepared(spark, base)
+    prep = network.preparation(network.minmax_sql(cd.plan, cd.names, cd.fit_rows), cd.names)
+    target = target or fresh_dir(spark, "churn-network")
+    parts = {}
+    for part, rows in (("train", cd.fit_rows), ("validation", cd.validation)):
+        # Every epoch reads these rows: spread them over all task slots once.
+        ready = prep.transform(rows).select("customerID", F.col("churn_label").cast("double").alias("label"),
+                                            "features").repartition(spark.sparkContext.defaultParallelism)
+        ready.write.parquet(f"{target}/{part}")
+        parts[part] = spark.read.schema(ready.schema).parquet(f"{target}/{part}")
+    log, best, best_epoch = network.train_with_early_stopping(
+        spark, parts["train"], parts["validation"], len(cd.names), max_epochs=max_epochs,
+        iterations_per_epoch=iterations_per_epoch, patience=patience)
+    PipelineModel(stages=[*prep.stages, best]).write().overwrite().save(f"{target}/model")
+    rows = [(*r, r[0] == best_epoch) for r in log]
+    return spark.createDataFrame(rows, "epoch int, iterations int, train_loss double, train_auc double, "
+                                       "validation_loss double, validation_auc double, is_best boolean")

@@ -506,8 +506,10 @@ def group_median_mode(spark: SparkSession, base: str) -> DataFrame:
     med = quantile_columns(d, "quantity", {"median_quantity": 0.5}, by=["product"]).drop("n")
     mode = group_mode(d, "price", ["product"], first_seen="receipt_id").withColumnRenamed("mode", "mode_price")
     managers = d.groupBy("product").agg(F.count_distinct("manager").alias("distinct_managers"))
-    return (managers.join(med, managers["product"].eqNullSafe(med["product"]), "left").drop(med["product"])
-            .join(mode, managers["product"].eqNullSafe(mode["product"]), "left").drop(mode["product"])
+    med = med.withColumnRenamed("product", "__mp")
+    mode = mode.withColumnRenamed("product", "__op")
+    return (managers.join(med, F.col("product").eqNullSafe(F.col("__mp")), "left")
+            .join(mode, F.col("product").eqNullSafe(F.col("__op")), "left")
             .select("product", "median_quantity", "mode_price", "distinct_managers"))
 
 
