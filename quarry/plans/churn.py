@@ -504,3 +504,27 @@ def churn_neural_network(spark: SparkSession, base: str, max_epochs: int = 100,
     rows = [(*r, r[0] == best_epoch) for r in log]
     return spark.createDataFrame(rows, "epoch int, iterations int, train_loss double, train_auc double, "
                                        "validation_loss double, validation_auc double, is_best boolean")
+
+
+def churn_smote(spark: SparkSession, base: str, k: int = 5, seed: int = 42) -> DataFrame:
+    """Training rows, standard-scaled on training rows, plus synthetic churners
+    (SMOTE with exact ``k`` nearest churner neighbours) until both labels have
+    equal counts.  Test rows are never used."""
+    from quarry.ml import smote
+
+    split = fe.stratified_split(_loaded(spark, base), seed=seed)
+    train = split.filter(F.col("split") == "train").drop("split")
+    plan = fe.FeaturePlan.fit(train)
+    names = plan.feature_names()
+    prepared = plan.apply(train, keep=("customerID", "churn_label"))
+    q = [f"`{n}`" for n in names]
+    stats = prepared.agg(*[F.avg(c).alias(f"m{i}") for i, c in enumerate(q)],
+                         *[F.stddev_pop(c).alias(f"s{i}") for i, c in enumerate(q)]).first()
+    scaled = []
+    for i, c in enumerate(q):
+        mu, sd = stats[f"m{i}"], stats[f"s{i}"]
+        scaled.append(((F.col(c) - F.lit(mu)) / F.lit(sd)) if sd else F.when(F.col(c).isNotNull(), F.lit(0.0)))
+    rows = (prepared.select("customerID", "churn_label", F.array(*scaled).alias("features"))
+            .filter(F.forall("features", lambda v: v.isNotNull() & ~F.isnan(v))))
+    out = smote.smote(rows, "customerID", "churn_label", "features", k=k, seed=seed)
+    return out.select("row_id", "synthetic", F.col("label").cast("int").alias("churn_label"), "features")
