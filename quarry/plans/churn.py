@@ -318,9 +318,9 @@ def churn_feature_scaling(spark: SparkSession, base: str, seed: int = 42) -> Dat
 # ---------------------------------------------------------------- models
 
 _RUNS: dict = {}
-# Share of the reference's trees and boosting rounds used by the registered
-# jobs, which must finish quickly; pass rounds=1.0 for the full settings.
-QUICK_ROUNDS = 0.1
+# Share of the stated trees and boosting rounds (200 trees; 300 and 200
+# rounds); a smaller share gives a quicker, weaker fit for trials.
+FULL_ROUNDS = 1.0
 
 
 _PREPARED: dict = {}
@@ -335,7 +335,7 @@ def _prepared(spark: SparkSession, base: str, seed: int = 42) -> mdl.ChurnData:
     return _PREPARED[key]
 
 
-def _run(spark: SparkSession, base: str, seed: int = 42, rounds: float = QUICK_ROUNDS) -> dict:
+def _run(spark: SparkSession, base: str, seed: int = 42, rounds: float = FULL_ROUNDS) -> dict:
     """Fitted preparation and models for one dataset, kept for this session so
     the training, bundle and scoring jobs share one fit."""
     key = (id(spark), base, seed, rounds)
@@ -347,7 +347,7 @@ def _run(spark: SparkSession, base: str, seed: int = 42, rounds: float = QUICK_R
 
 
 def churn_model_training(spark: SparkSession, base: str, target: str | None = None,
-                         rounds: float = QUICK_ROUNDS) -> DataFrame:
+                         rounds: float = FULL_ROUNDS) -> DataFrame:
     """Fit five classifiers on the training rows, compare them on the test
     rows and save the leader."""
     run = _run(spark, base, rounds=rounds)
