@@ -391,9 +391,11 @@ def yoy_growth(spark: SparkSession, base: str) -> DataFrame:
     year, matched on ``year - 1`` so a gap year gives NULL (unlike ``lag``)."""
     yearly = (_delivered(spark, base).groupBy(F.year("order_date").alias("year"))
               .agg(F.sum("total_amount").cast("decimal(20,2)").alias("current_revenue")))
-    prev = yearly.select((F.col("year") + 1).alias("__next"),
-                         F.col("current_revenue").alias("previous_revenue"))
-    j = yearly.join(prev, F.col("year") == F.col("__next"), "left").drop("__next")
+    # One row per calendar year: a window over this table is tiny, and it
+    # saves reading the orders a second time for a self-join.
+    w = Window.orderBy("year")
+    before = F.lag("year").over(w) == F.col("year") - 1
+    j = yearly.withColumn("previous_revenue", F.when(before, F.lag("current_revenue").over(w)))
     cur, pre = F.col("current_revenue"), F.col("previous_revenue")
     growth = F.when(pre != 0, F.round((cur - pre) * 100 / pre, 2).cast("double"))
     return j.withColumn("yoy_growth", growth)
