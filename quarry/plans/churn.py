@@ -408,11 +408,10 @@ def churn_random_search(spark: SparkSession, base: str, n_iter: int = 20, seed:
     grid = {"n_estimators": [100, 200, 300], "max_depth": [5, 8, 10, None],
             "min_samples_split": [5, 10, 20], "min_samples_leaf": [3, 5, 10]}
     settings = mdl.sample_settings(grid, n_iter, seed)
-    run = _run(spark, base, seed)
-    cd = run["cd"]
+    cd = _prepared(spark, base, seed)
     folds = fe.stratified_folds(cd.fit_rows, seed=seed)
     aucs, cv_model = mdl.cross_validated_auc(cd, folds, settings)
-    run["forest"] = cv_model.bestModel
+    cd.cache["forest"] = cv_model.bestModel
     rows = [(s["n_estimators"], s["max_depth"], s["min_samples_split"], s["min_samples_leaf"], float(a))
             for s, a in zip(settings, aucs)]
     ranked = sorted(range(len(rows)), key=lambda i: (-rows[i][4], rows[i][0]))
@@ -425,11 +424,11 @@ def churn_random_search(spark: SparkSession, base: str, n_iter: int = 20, seed:
 
 def churn_feature_importance(spark: SparkSession, base: str, top: int = 15) -> DataFrame:
     """The most important features of the tuned forest."""
-    run = _run(spark, base)
-    if "forest" not in run:
+    cd = _prepared(spark, base)
+    if "forest" not in cd.cache:
         churn_random_search(spark, base)
-    imp = run["forest"].featureImportances.toArray()
-    names = run["cd"].names
+    imp = cd.cache["forest"].featureImportances.toArray()
+    names = cd.names
     order = sorted(range(len(names)), key=lambda i: (-imp[i], i))[:top]
     rows = [(r + 1, names[i], float(imp[i])) for r, i in enumerate(order)]
     return spark.createDataFrame(rows, "rank int, feature string, importance double")
