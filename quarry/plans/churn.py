@@ -302,6 +302,16 @@ def churn_class_weights(spark: SparkSession, base: str) -> DataFrame:
     return fe.class_weights(_train(spark, base))
 
 
+def churn_feature_table(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """The 35 prepared features of every customer, in the order used by
+    scaling, models, importances and the saved bundle.  Medians for missing
+    charges, encoding levels and the value cut-off are fitted on the training
+    rows only and applied to all rows."""
+    split = fe.stratified_split(_loaded(spark, base), test_size=0.2, seed=seed)
+    plan = fe.FeaturePlan.fit(split.filter(F.col("split") == "train"))
+    return plan.apply(split, keep=("customerID", "churn_label", "split"))
+
+
 def churn_feature_scaling(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Standard and min-max scaling of the 35 features, fitted on training rows."""
     split = fe.stratified_split(_loaded(spark, base), seed=seed)

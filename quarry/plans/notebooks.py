@@ -454,6 +454,28 @@ FROM g LEFT JOIN c ON c.city IS NOT DISTINCT FROM g.city AND c.purchase_type IS
 """
 
 
+def sales_pivot(spark: SparkSession, base: str) -> DataFrame:
+    """Total sale (price times quantity) by city, one column per payment
+    method; a pair that never occurs is NULL, a pair whose sales are all
+    missing is 0.  Sums are taken per (city, method) first, so the pivot only
+    reshapes the small summed table; the methods are discovered by Spark (at
+    most ``spark.sql.pivotMaxValues`` of them)."""
+    d = _sales(spark, base, "city", "payment_method", "price", "quantity").filter(
+        F.col("city").isNotNull() & F.col("payment_method").isNotNull())
+    sale = F.nanvl(F.col("price") * F.col("quantity"), F.lit(None).cast("double"))
+    sums = d.groupBy("city", "payment_method").agg(F.coalesce(F.sum(sale), F.lit(0.0)).alias("total_sale"))
+    return sums.groupBy("city").pivot("payment_method").agg(F.first("total_sale"))
+
+
+SALES_PIVOT_SQL = """
+WITH s AS (SELECT DISTINCT * FROM store_receipts),
+t AS (SELECT city, payment_method,
+             coalesce(sum(CASE WHEN isnan(price * quantity) THEN NULL ELSE price * quantity END), 0.0) AS total_sale
+      FROM s WHERE city IS NOT NULL AND payment_method IS NOT NULL GROUP BY 1, 2)
+PIVOT t ON payment_method USING first(total_sale) GROUP BY city
+"""
+
+
 def daily_sales_resample(spark: SparkSession, base: str) -> DataFrame:
     """Daily totals from the first to the last parsed sale date, 0 for empty
     days.  The calendar is generated from the two extremes, not from rows."""

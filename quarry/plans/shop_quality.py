@@ -189,3 +189,111 @@ UNION ALL SELECT 'total_amount', total_amount, total_amount * 100.0 / n FROM c
 UNION ALL SELECT 'status', status, status * 100.0 / n FROM c
 UNION ALL SELECT 'loaded_at', loaded_at, loaded_at * 100.0 / n FROM c
 """
+
+
+# Allowed order states, as declared for the shop's orders.
+ORDER_STATES = ["Pending", "Shipped", "Delivered", "Cancelled"]
+
+
+def validation_report(spark: SparkSession, base: str, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Violations of the shop's named data rules across its tables, zero
+    counts kept: e-mails without an '@' followed by a dot, negative prices,
+    order dates after ``as_of``, and order states outside the four known ones
+    (compared after stripping and ignoring case; a missing state is not
+    counted here).  One conditional-count pass per table."""
+    from quarry.operators.validation import rule_counts
+
+    s = read_table(spark, base, "shoppers", "email")
+    p = read_table(spark, base, "products", "price")
+    o = orders(spark, base, "order_date", "status")
+    state = F.lower(strip_ws("status"))
+    return (rule_counts(s, "shoppers", [("Invalid Email", ~F.col("email").like("%@%.%"))])
+            .unionByName(rule_counts(p, "products", [("Negative Price", F.col("price") < 0)]))
+            .unionByName(rule_counts(o, "purchases", [
+                ("Future Order Date", F.col("order_date") > date_lit(as_of)),
+                ("Unknown Status", ~state.isin(*[v.lower() for v in ORDER_STATES]))])))
+
+
+VALIDATION_REPORT_SQL = f"""
+WITH o AS (SELECT DISTINCT order_id, order_date, status FROM purchases)
+SELECT 'Invalid Email' AS rule, 'shoppers' AS table_name,
+       count(*) FILTER (WHERE email NOT LIKE '%@%.%') AS violations FROM shoppers
+UNION ALL SELECT 'Negative Price', 'products', count(*) FILTER (WHERE price < 0) FROM products
+UNION ALL SELECT 'Future Order Date', 'purchases', count(*) FILTER (WHERE order_date > DATE '2025-01-01') FROM o
+UNION ALL SELECT 'Unknown Status', 'purchases',
+       count(*) FILTER (WHERE lower(regexp_replace(status, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g'))
+                              NOT IN ('pending', 'shipped', 'delivered', 'cancelled')) FROM o
+"""
+
+
+def shop_table_specs():
+    """The shop tables' declared keys, required columns, allowed values and
+    text lengths."""
+    from quarry.operators.validation import TableSpec
+
+    return [
+        TableSpec("shoppers", primary_key=["customer_id"], unique=["email"],
+                  not_null=["first_name", "last_name", "email"], allowed={"gender": ["M", "F", "Other"]},
+                  max_length={"first_name": 50, "last_name": 50, "email": 100, "country": 50, "city": 50}),
+        TableSpec("products", primary_key=["product_id"], not_null=["product_name"],
+                  max_length={"product_name": 100, "category": 50, "supplier": 50}),
+        TableSpec("purchases", primary_key=["order_id"], allowed={"status": ORDER_STATES}),
+        TableSpec("purchase_lines", primary_key=["order_item_id"]),
+    ]
+
+
+def check_constraints(spark: SparkSession, base: str) -> DataFrame:
+    """Rows of the raw shop tables that break a declared rule, per table,
+    column and rule: key parts that are NULL, rows sharing a key or a unique
+    value, NULLs where a value is required, values outside an allowed set
+    and texts over their length limit.  Breaches are reported, not removed."""
+    from quarry.operators.validation import constraint_breaches
+
+    out = None
+    for spec in shop_table_specs():
+        cols = sorted({*spec.primary_key, *spec.unique, *spec.not_null, *spec.allowed, *spec.max_length})
+        part = constraint_breaches(read_table(spark, base, spec.table, *cols), spec)
+        out = part if out is None else out.unionByName(part)
+    return out
+
+
+CHECK_CONSTRAINTS_SQL = """
+WITH dup_customer AS (SELECT count(*) AS n FROM shoppers WHERE customer_id IS NOT NULL
+                      GROUP BY customer_id HAVING count(*) > 1),
+dup_email AS (SELECT count(*) AS n FROM shoppers WHERE email IS NOT NULL GROUP BY email HAVING count(*) > 1),
+dup_product AS (SELECT count(*) AS n FROM products WHERE product_id IS NOT NULL
+                GROUP BY product_id HAVING count(*) > 1),
+dup_order AS (SELECT count(*) AS n FROM purchases WHERE order_id IS NOT NULL GROUP BY order_id HAVING count(*) > 1),
+dup_line AS (SELECT count(*) AS n FROM purchase_lines WHERE order_item_id IS NOT NULL
+             GROUP BY order_item_id HAVING count(*) > 1)
+SELECT 'shoppers' AS table_name, 'customer_id' AS column_name, 'primary key not null' AS rule,
+       count(*) FILTER (WHERE customer_id IS NULL) AS breaches FROM shoppers
+UNION ALL SELECT 'shoppers', 'first_name', 'not null', count(*) FILTER (WHERE first_name IS NULL) FROM shoppers
+UNION ALL SELECT 'shoppers', 'last_name', 'not null', count(*) FILTER (WHERE last_name IS NULL) FROM shoppers
+UNION ALL SELECT 'shoppers', 'email', 'not null', count(*) FILTER (WHERE email IS NULL) FROM shoppers
+UNION ALL SELECT 'shoppers', 'gender', 'allowed values',
+                 count(*) FILTER (WHERE gender NOT IN ('M', 'F', 'Other')) FROM shoppers
+UNION ALL SELECT 'shoppers', 'first_name', 'length <= 50', count(*) FILTER (WHERE length(first_name) > 50) FROM shoppers
+UNION ALL SELECT 'shoppers', 'last_name', 'length <= 50', count(*) FILTER (WHERE length(last_name) > 50) FROM shoppers
+UNION ALL SELECT 'shoppers', 'email', 'length <= 100', count(*) FILTER (WHERE length(email) > 100) FROM shoppers
+UNION ALL SELECT 'shoppers', 'country', 'length <= 50', count(*) FILTER (WHERE length(country) > 50) FROM shoppers
+UNION ALL SELECT 'shoppers', 'city', 'length <= 50', count(*) FILTER (WHERE length(city) > 50) FROM shoppers
+UNION ALL SELECT 'shoppers', 'customer_id', 'primary key unique', coalesce(sum(n), 0) FROM dup_customer
+UNION ALL SELECT 'shoppers', 'email', 'unique', coalesce(sum(n), 0) FROM dup_email
+UNION ALL SELECT 'products', 'product_id', 'primary key not null', count(*) FILTER (WHERE product_id IS NULL)
+          FROM products
+UNION ALL SELECT 'products', 'product_name', 'not null', count(*) FILTER (WHERE product_name IS NULL) FROM products
+UNION ALL SELECT 'products', 'product_name', 'length <= 100', count(*) FILTER (WHERE length(product_name) > 100)
+          FROM products
+UNION ALL SELECT 'products', 'category', 'length <= 50', count(*) FILTER (WHERE length(category) > 50) FROM products
+UNION ALL SELECT 'products', 'supplier', 'length <= 50', count(*) FILTER (WHERE length(supplier) > 50) FROM products
+UNION ALL SELECT 'products', 'product_id', 'primary key unique', coalesce(sum(n), 0) FROM dup_product
+UNION ALL SELECT 'purchases', 'order_id', 'primary key not null', count(*) FILTER (WHERE order_id IS NULL)
+          FROM purchases
+UNION ALL SELECT 'purchases', 'status', 'allowed values',
+                 count(*) FILTER (WHERE status NOT IN ('Pending', 'Shipped', 'Delivered', 'Cancelled')) FROM purchases
+UNION ALL SELECT 'purchases', 'order_id', 'primary key unique', coalesce(sum(n), 0) FROM dup_order
+UNION ALL SELECT 'purchase_lines', 'order_item_id', 'primary key not null',
+                 count(*) FILTER (WHERE order_item_id IS NULL) FROM purchase_lines
+UNION ALL SELECT 'purchase_lines', 'order_item_id', 'primary key unique', coalesce(sum(n), 0) FROM dup_line
+"""

@@ -111,3 +111,19 @@ def test_bundle_reload_scores_the_same_and_stream_matches_batch(spark):
     levels = batch.filter("(churn_probability >= 0.7 AND risk_level <> 'HIGH') OR "
                           "(churn_probability < 0.4 AND risk_level <> 'LOW')").count()
     assert levels == 0
+
+
+def test_feature_table_matches_scaling_inputs(spark, sf001):
+    from quarry.plans import churn
+
+    table = churn.churn_feature_table(spark, sf001)
+    features = table.columns[3:]
+    assert table.columns[:3] == ["customerID", "churn_label", "split"] and len(features) == 35
+    assert table.count() == table.select("customerID").distinct().count()
+    long = churn.churn_feature_scaling(spark, sf001)
+    assert sorted({r["feature"] for r in long.select("feature").distinct().collect()}) == sorted(features)
+    wide = table.select("customerID", F.inline(F.array(*[
+        F.struct(F.lit(n).alias("feature"), F.col(f"`{n}`").cast("double").alias("v")) for n in features])))
+    diff = (wide.join(long.select("customerID", "feature", "raw_value"), ["customerID", "feature"])
+            .filter(~F.col("v").eqNullSafe(F.col("raw_value"))).count())
+    assert diff == 0
