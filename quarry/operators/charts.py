@@ -278,19 +278,25 @@ def scatter_sample(df: DataFrame, x: str, y: str, id_col: str, by: str, n: int =
     d = _clean(df, [x, y]).select(F.col(by).cast("string").alias("group"), F.col(id_col), F.col(x).alias("x"),
                                   F.col(y).alias("y"))
     d = d.withColumn("__h", _uniform(F.lit(seed), F.col(id_col).cast("string")))
-    sizes = {r["group"]: r["c"] for r in d.groupBy("group").agg(F.count(F.lit(1)).alias("c")).collect()}
-    frac = {g: min(1.0, 2.0 * n / c + 1e-9) for g, c in sizes.items()}
+    # Per-group sampling shares live in a table (one row per group) joined to
+    # the rows, so any number of groups works; it is checkpointed to the
+    # shared folder between rounds to keep its lineage short.
+    from quarry.session import shared_dir
+
+    shared_dir(d.sparkSession)
+    share = (d.groupBy(F.col("group").alias("__g")).agg(F.count(F.lit(1)).alias("__size"))
+             .withColumn("__f", F.least(F.lit(1.0), 2.0 * n / F.col("__size") + 1e-9))).checkpoint()
     while True:
-        expr = F.lit(1.0)
-        for g, f in frac.items():
-            expr = F.when(F.col("group").eqNullSafe(F.lit(g)), F.lit(f)).otherwise(expr)
-        cand = d.filter(F.col("__h") < expr)
-        have = {r["group"]: r["c"] for r in cand.groupBy("group").agg(F.count(F.lit(1)).alias("c")).collect()}
-        short = [g for g in sizes if have.get(g, 0) < min(n, sizes[g]) and frac[g] < 1.0]
-        if not short:
+        cand = (d.join(share, F.col("group").eqNullSafe(F.col("__g")))
+                .filter(F.col("__h") < F.col("__f")).drop("__g", "__size", "__f"))
+        have = cand.groupBy(F.col("group").alias("__hg")).agg(F.count(F.lit(1)).alias("__have"))
+        status = share.join(have, F.col("__g").eqNullSafe(F.col("__hg")), "left")
+        short = ((F.coalesce(F.col("__have"), F.lit(0)) < F.least(F.lit(n), F.col("__size")))
+                 & (F.col("__f") < 1.0))
+        if status.filter(short).isEmpty():
             break
-        for g in short:
-            frac[g] = min(1.0, frac[g] * 2)
+        share = status.select("__g", "__size", F.when(short, F.least(F.lit(1.0), F.col("__f") * 2))
+                              .otherwise(F.col("__f")).alias("__f")).checkpoint()
     w = Window.partitionBy("group").orderBy("__h", id_col)
     return cand.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= n).select(
         "group", id_col, "x", "y")

@@ -316,13 +316,14 @@ def value_counts(spark: SparkSession, base: str, column: str = "payment_type") -
     """Frequencies of a column's values, largest first, with percentages."""
     d = responses(spark, base, column).filter(F.col(column).isNotNull())
     counts = d.groupBy(F.col(column).alias("value")).agg(F.count(F.lit(1)).alias("count"))
-    from pyspark.sql import Window
-
-    # One row per distinct value of one column: a small table to rank.
-    w = Window.orderBy(F.desc("count"), F.asc("value"))
-    total = F.sum("count").over(Window.partitionBy())
-    return counts.select("value", "count", (F.col("count") * 100.0 / total).alias("pct"),
-                         F.row_number().over(w).cast("int").alias("rank"))
+    from quarry.operators.ordering import with_position
+
+    # A column may hold many distinct values: rank them range by range, not in
+    # one task, and take the total from one aggregate.
+    total = counts.agg(F.sum("count")).scalar()
+    ranked = with_position(counts, [("count", False), "value"], "__pos")
+    return ranked.select("value", "count", (F.col("count") * 100.0 / F.lit(total)).alias("pct"),
+                         (F.col("__pos") + 1).cast("int").alias("rank"))
 
 
 VALUE_COUNTS_SQL = """

@@ -174,3 +174,18 @@ def test_cleaning_fills_and_names(spark):
     assert cleaning.columns_with_missing(df) == ["Miles Run", "Who"]
     report = {r["column_name"]: r["missing"] for r in cleaning.null_report(df).collect()}
     assert report == {"Miles Run": 2, "Who": 1}
+
+
+def test_scatter_sample_takes_smallest_hashes_per_group(spark):
+    from pyspark.sql import Window
+
+    # Made-up rows: a large group, a group smaller than n and a NULL group.
+    rows = [(i, "big" if i < 900 else ("small" if i < 905 else None), float(i), float(-i)) for i in range(960)]
+    df = spark.createDataFrame(rows, "id long, g string, x double, y double")
+    got = {(r["group"], r["id"]) for r in charts.scatter_sample(df, "x", "y", "id", "g", n=30, seed=4).collect()}
+    h = charts._uniform(F.lit(4), F.col("id").cast("string"))
+    w = Window.partitionBy("g").orderBy("__h", "id")
+    brute = (df.withColumn("__h", h).withColumn("__r", F.row_number().over(w)).filter("__r <= 30")
+             .select("g", "id").collect())
+    assert got == {(r["g"], r["id"]) for r in brute}
+    assert sum(1 for g, _ in got if g == "small") == 5 and sum(1 for g, _ in got if g is None) == 30
