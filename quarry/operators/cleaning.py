@@ -98,18 +98,20 @@ def fill_constant(df: DataFrame, values: dict) -> DataFrame:
 def fill_mean(df: DataFrame, cols) -> DataFrame:
     """Fill missing values with the column mean of the present ones."""
     clean = nan_to_null(df.select(*cols))
-    means = {c: clean.agg(F.avg(F.col(c).cast("double"))).scalar() for c in cols}
+    row = clean.agg(*[F.avg(F.col(c).cast("double")).alias(f"__m{i}") for i, c in enumerate(cols)]).first()
+    means = {c: row[f"__m{i}"] for i, c in enumerate(cols)}
     return df.withColumns({c: F.when(missing(df, c), means[c]).otherwise(F.col(c).cast("double"))
                            for c in cols})
 
 
 def fill_median(df: DataFrame, cols) -> DataFrame:
     """Fill missing values with the exact median of the present ones."""
-    out = df
-    for c in cols:
-        med = exact_quantiles(df, c, [0.5]).select("quantile").scalar()
-        out = out.withColumn(c, F.when(missing(df, c), med).otherwise(F.col(c).cast("double")))
-    return out
+    # All columns in one pass: a long (column, value) table, medians by column.
+    long = df.select(F.inline(F.array(*[
+        F.struct(F.lit(c).alias("__column"), F.col(c).cast("double").alias("__v")) for c in cols])))
+    meds = {r["__column"]: r["quantile"] for r in exact_quantiles(long, "__v", [0.5], by=["__column"]).collect()}
+    return df.withColumns({c: F.when(missing(df, c), F.lit(meds.get(c)).cast("double"))
+                           .otherwise(F.col(c).cast("double")) for c in cols})
 
 
 def recode(col: str, mapping: dict) -> Column:
