@@ -141,7 +141,10 @@ def profile_table(df: DataFrame) -> DataFrame:
     long = stack_columns(clean, [f.name for f in fields], "string").filter(F.col("value").isNotNull())
     distinct = long.groupBy("column_name", "value").count().groupBy("column_name").agg(
         F.count(F.lit(1)).alias("distinct"))
-    dup = df.agg(F.count(F.lit(1))).scalar() - df.distinct().agg(F.count(F.lit(1))).scalar()
+    # Repeated rows: copies beyond the first of each distinct row, from one
+    # grouped count (repeated rows collapse map-side before the shuffle).
+    dup = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__copies"))
+           .agg(F.coalesce(F.sum(F.col("__copies") - 1), F.lit(0))).scalar())
     none = F.lit(None).cast("double")
     rows = []
     for i, f in enumerate(fields):

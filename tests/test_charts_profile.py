@@ -189,3 +189,12 @@ def test_scatter_sample_takes_smallest_hashes_per_group(spark):
              .select("g", "id").collect())
     assert got == {(r["g"], r["id"]) for r in brute}
     assert sum(1 for g, _ in got if g == "small") == 5 and sum(1 for g, _ in got if g is None) == 30
+
+
+def test_profile_duplicates_count_copies_beyond_the_first(spark):
+    # Made-up rows: one row three times (with a NULL), one row twice, one once.
+    df = spark.createDataFrame([(1, None), (1, None), (1, None), (2, "a"), (2, "a"), (3, "b")],
+                               "k int, s string")
+    assert {r["duplicate_rows"] for r in profile.profile_table(df).collect()} == {3}
+    empty = spark.createDataFrame([], "k int, s string")
+    assert {r["duplicate_rows"] for r in profile.profile_table(empty).collect()} <= {0}
