@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.llm.bpe import Bpe, vocabulary_path
 from quarry.llm.lines import drop_repeated_lines
 from quarry.sources.catalog import read_table
 
@@ -15,3 +16,15 @@ def line_dedup(spark: SparkSession, base: str) -> DataFrame:
     docs = read_table(spark, base, "documents", "doc_id", "text")
     return drop_repeated_lines(docs).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def bpe_round_trip(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """Token count of every document and the hashes of its ids and of the text
+    decoded from them.  ``vocabulary`` defaults to the 50k byte-level BPE file in
+    the folder that TOKENIZER_DIR names."""
+    bpe = Bpe(spark, vocabulary or vocabulary_path("byte_bpe_50k.json"))
+    encoded = read_table(spark, base, "documents", "doc_id", "text").withColumn("ids", bpe.encode(F.col("text")))
+    return encoded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
