@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from quarry.llm.bpe import Bpe, vocabulary_path
 from quarry.llm.lines import drop_repeated_lines
+from quarry.llm.ngrams import near_duplicates
+from quarry.llm.vectors import near_vectors
 from quarry.sources.catalog import read_table
 
 
@@ -28,3 +30,18 @@ def bpe_round_trip(spark: SparkSession, base: str, vocabulary: str | None = None
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+
+
+def ngram_jaccard_join(spark: SparkSession, base: str) -> DataFrame:
+    """Documents linked by sharing at least 0.8 of their five-word n-grams: each
+    document's class of equal texts, number of links and group."""
+    found = near_duplicates(read_table(spark, base, "documents", "doc_id", "text"))
+    return found.select(F.col("id").alias("doc_id"), "class_id", "n_links", "group_id",
+                        (F.col("id") == F.col("group_id")).alias("kept"))
+
+
+def embedding_near_dedup(spark: SparkSession, base: str) -> DataFrame:
+    """Vectors linked by a cosine of at least 0.9; the least id of each group stays."""
+    found = near_vectors(read_table(spark, base, "embeddings", "vec_id", "embedding"))
+    return found.select(F.col("id").alias("vec_id"), "n_links", F.col("group_id").alias("component_id"),
+                        (F.col("id") == F.col("group_id")).alias("kept"))
