@@ -6,8 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import Bpe, vocabulary_path
+from quarry.llm.language import fit_language, fold, with_language
 from quarry.llm.lines import drop_repeated_lines
+from quarry.llm.mixing import mix, word_count
 from quarry.llm.ngrams import near_duplicates
+from quarry.llm.secrets import scan_secrets
+from quarry.llm.tables import written
+from quarry.llm.tokencounts import token_count
+from quarry.llm.toxicity import fit_toxicity, with_toxicity
 from quarry.llm.vectors import near_vectors
 from quarry.sources.catalog import read_table
 
@@ -45,3 +51,45 @@ def embedding_near_dedup(spark: SparkSession, base: str) -> DataFrame:
     found = near_vectors(read_table(spark, base, "embeddings", "vec_id", "embedding"))
     return found.select(F.col("id").alias("vec_id"), "n_links", F.col("group_id").alias("component_id"),
                         (F.col("id") == F.col("group_id")).alias("kept"))
+
+
+def secret_scan(spark: SparkSession, base: str) -> DataFrame:
+    """Credentials in every document, each source being an owner: counts by pattern,
+    all spans, and how many values look live or are copied examples."""
+    found = scan_secrets(read_table(spark, base, "documents", "doc_id", "text", "source"))
+    return found.select(F.col("id").alias("doc_id"), "n_assign", "n_access", "n_hex", F.sha2("base", 256).alias("base_sha256"),
+                        "spans", "n_live", "n_example", "n_repositories")
+
+
+def source_mix(spark: SparkSession, base: str) -> DataFrame:
+    """Words that a mix with source weights 3, 1, 2 in turn takes from each document."""
+    docs = read_table(spark, base, "documents", "doc_id", "source", "text")
+    sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
+    return mix(sized, size=F.col("size")).select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+
+
+def token_counts(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:
+    """Number of tokens of every document under a unigram vocabulary.  ``vocabulary``
+    defaults to the 32k piece file in the folder that TOKENIZER_DIR names."""
+    path = vocabulary or vocabulary_path("piece_bpe_32k.model")
+    docs = read_table(spark, base, "documents", "doc_id", "text")
+    return docs.select("doc_id", token_count(spark, F.col("text"), path).alias("n_tokens"))
+
+
+def toxicity_scores(spark: SparkSession, base: str) -> DataFrame:
+    """The chance that each document is toxic.  One fold in four of the labels is held
+    out, to measure the scores on."""
+    docs = read_table(spark, base, "documents", "doc_id", "text")
+    labels = read_table(spark, base, "labels", "doc_id", "toxic")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    scored = with_toxicity(docs, fit_toxicity(docs, labels.filter(~held_out)))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """The language of each document.  One fold in three is held out, to measure the
+    predictions on."""
+    docs = read_table(spark, base, "documents", "doc_id", "text", "lang")
+    held_out = fold(F.col("doc_id"), 3) == 1
+    found = with_language(docs, fit_language(docs.filter(~held_out)))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
