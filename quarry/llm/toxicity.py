@@ -10,8 +10,7 @@ how often labelled documents with words that start alike are toxic.
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
-from itertools import islice
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -34,10 +33,9 @@ FEATURES = 1 << 20
 PREFIXES = (4, 5, 6, 8)
 PRIOR = 10.0
 SAMPLE_ROWS = 50_000
-CACHED_WORDS = 300_000
 EDGES = ".,;:*%&#\"'()[]{}<>?!$/\\-_=~`|+"
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
-DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]|(.)\1\1", re.S)
+DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]", re.S)
 
 
 def symbols(text: str) -> np.ndarray:
@@ -103,46 +101,53 @@ class ToxicityModel:
     seen: np.ndarray
     base: float = 0.5
     curve: tuple[float, float] = (0.0, 1.0)
-    features: dict[str, tuple[int, ...]] = field(default_factory=dict)
-
-    def __getstate__(self):
-        return self.__dict__ | {"features": {}}
-
-    def words(self, text: str) -> list[tuple[int, ...]]:
-        """The hashed starts of every distinct word, disguises removed."""
-        text = text.lower()
-        spaced = [m[0].replace(" ", "").replace("\t", "") for m in SPACED.finditer(text)]
-        out = []
-        for word in {*text.split(), *spaced}:
-            found = self.features.get(word)
-            if found is None:
-                if len(self.features) >= CACHED_WORDS:
-                    for old in list(islice(self.features, CACHED_WORDS // 2)):
-                        del self.features[old]
-                found = self.features[word] = self._starts(word)
-            out.append(found)
-        return out
-
-    def _starts(self, word: str) -> tuple[int, ...]:
-        bare = word.rstrip(EDGES).lstrip(EDGES.replace("$", "").replace("!", "").replace("|", "").replace("+", ""))
-        if len(bare) <= LONGEST and DISGUISED.search(bare):
-            bare = restore(bare, self.language)
-        starts = [bare[:n] for n in PREFIXES if len(bare) >= n] + [bare + "$"]
-        starts += starts[-1:] * (len(PREFIXES) + 1 - len(starts))
-        return tuple(xxhash.xxh3_64_intdigest(s) & (FEATURES - 1) for s in starts)
-
-    def evidence(self, text: str, label: int | None = None) -> float:
-        """Log-odds of the most toxic word.  With the label of a document that was
-        counted, as if it had not been."""
-        at = np.array(self.words(text) or np.zeros((0, 1)), np.int64)
-        out = 0 if label is None else 1
-        share = (self.toxic[at] - (label or 0) + PRIOR * self.base) / (self.seen[at] - out + PRIOR)
-        best = share.max(initial=self.base)
-        return float(np.log(best / (1 - best)))
-
-    def score(self, text: str | None) -> float:
+
+    def evidence(self, words: list[set[str]], labels: list[int | None] | None = None) -> list[float]:
+        """For each text, the log-odds of its most toxic word.  With the labels of
+        documents that were counted, each is judged as if it had not been."""
+        names, at = word_features(words, self.language)
+        best = {}
+        for label in {*(labels or [None])}:
+            share = (self.toxic[at] - (label or 0) + PRIOR * self.base) / (self.seen[at] - (label is not None) + PRIOR)
+            best[label] = dict(zip(names, share.max(axis=1, initial=0).tolist()))
+        top = [max(map(best[label].__getitem__, own), default=0) for own, label in zip(words, labels or [None] * len(words))]
+        top = np.clip(top, self.base, 1 - 1e-6)
+        return np.log(top / (1 - top)).tolist()
+
+    def scores(self, texts: list[str]) -> list[float]:
         constant, slope = self.curve
-        return float(1 / (1 + np.exp(-np.clip(constant + slope * self.evidence(text or ""), -30, 30))))
+        evidence = np.array(self.evidence([distinct_words(t) for t in texts]))
+        return (1 / (1 + np.exp(-np.clip(constant + slope * evidence, -30, 30)))).tolist()
+
+
+def distinct_words(text: str) -> set[str]:
+    """The words of a text in lower case, and those written with spaces inside."""
+    text = text.lower()
+    return {*text.split(), *("".join(m[0].split()) for m in SPACED.finditer(text))}
+
+
+def word_features(words: list[set[str]], language: list) -> tuple[list[str], np.ndarray]:
+    """All distinct words, and for each the hashes of its starts and of the whole of it,
+    once disguises are removed."""
+    names = list(set().union(*words))
+    front = EDGES.translate(str.maketrans("", "", "".join(LOOKALIKES)))
+    clean = [w.rstrip(EDGES).lstrip(front) for w in names]
+    # One code per character, to find letters that come three times in a row.
+    codes = np.frombuffer("\n".join(clean).encode("utf-32-le", "replace"), np.uint32)
+    thrice = np.flatnonzero((codes[2:] == codes[:-2]) & (codes[1:-1] == codes[:-2])) if codes.size > 2 else []
+    odd = {*np.searchsorted(np.flatnonzero(codes == 10), thrice).tolist()}
+    for i, word in enumerate(clean):
+        if (i in odd or not word.isalpha()) and len(word) <= LONGEST and (i in odd or DISGUISED.search(word)):
+            clean[i] = restore(word, language)
+    whole = np.fromiter(map(xxhash.xxh3_64_intdigest, clean), np.uint64, len(clean))
+    letters = np.array(clean or [""], f"U{PREFIXES[-1]}").view(np.uint32).reshape(-1, PREFIXES[-1])[:len(clean)]
+    out, start = [whole], np.zeros(len(clean), np.uint64)
+    for n in range(1, PREFIXES[-1] + 1):
+        start = (start + letters[:, n - 1]) * np.uint64(0x9E3779B97F4A7C15)
+        start ^= start >> np.uint64(29)
+        if n in PREFIXES:  # a shorter word has no such start
+            out.append(np.where(letters[:, n - 1] > 0, start, whole))
+    return names, (np.stack(out, axis=1) & np.uint64(FEATURES - 1)).astype(np.int64)
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> tuple[float, ...]:
@@ -170,15 +175,18 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     labels = labels.filter(F.pmod(F.xxhash64("of"), F.lit(1 << 30)) < share * (1 << 30))
     known = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(
         F.broadcast(labels), F.col("id") == F.col("of")).select("text", "label")
-    empty = sc.broadcast(ToxicityModel(language, np.zeros(0), np.zeros(0)))
+    letters = sc.broadcast(language)
 
     def count(batches):
         total = np.zeros((2, FEATURES), np.int64)
         n = np.zeros(2, np.int64)
         for batch in batches:
-            for text, label in zip(*[c.to_pylist() for c in batch.columns]):
-                at = np.unique(np.array(empty.value.words(text or ""), np.int64))
-                total[label, at] += 1
+            texts, labels = (c.to_pylist() for c in batch.columns)
+            words = [distinct_words(t or "") for t in texts]
+            names, features = word_features(words, letters.value)
+            row = {w: i for i, w in enumerate(names)}
+            for own, label in zip(words, labels):
+                total[label, np.unique(features[[row[w] for w in own]])] += 1
                 n[label] += 1
         at = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array([*at, -1], pa.int32()), pa.array([*total[0, at], n[0]], pa.int64()),
@@ -195,8 +203,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def judge(batches):
         for batch in batches:
             texts, labels = (c.to_pylist() for c in batch.columns)
-            yield pa.RecordBatch.from_arrays([pa.array([counted.value.evidence(t or "", y) for t, y in zip(texts, labels)], pa.float64()),
-                                              batch.column(1)], names=["evidence", "label"])
+            found = counted.value.evidence([distinct_words(t or "") for t in texts], labels)
+            yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], names=["evidence", "label"])
 
     rows = np.array([tuple(r) for r in known.mapInArrow(judge, "evidence double, label int").collect()], float).reshape(-1, 2)
     if len(rows):
@@ -211,7 +219,7 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array([shared.value.score(t) for t in texts.to_pylist()], pa.float64())
+        return pa.array(shared.value.scores([t or "" for t in texts.to_pylist()]), pa.float64())
 
     name = free_name(docs, "toxicity")
     return with_results(docs.withColumn(name, score(F.col(text_col).cast("string"))), {"score": F.col(name)}).drop(name)
