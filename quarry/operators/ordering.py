@@ -22,11 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 _SAMPLE_PER_RANGE = 40
-# Inputs whose optimizer size estimate is below this many bytes are ordered in
-# one range (one task) instead of paying for the sampling jobs; the estimate
-# is an upper bound for scans, filters and aggregates.  Session setting:
-# quarry.order.singleRangeBytes.
-SINGLE_RANGE_BYTES = 32 * 1024 * 1024
 
 
 def _spec(order) -> list[tuple[str, bool, bool]]:
@@ -71,21 +66,9 @@ def sort_key_columns(df: DataFrame, order) -> list[Column]:
     return keys
 
 
-def estimated_bytes(df: DataFrame) -> int | None:
-    """The optimizer's size estimate of ``df`` in bytes, when it has one."""
-    try:
-        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    except Exception:
-        return None
-
-
 def _range_count(df: DataFrame, ranges: int | None) -> int:
     if ranges:
         return max(1, int(ranges))
-    limit = int(df.sparkSession.conf.get("quarry.order.singleRangeBytes", str(SINGLE_RANGE_BYTES)))
-    size = estimated_bytes(df)
-    if size is not None and size <= limit:
-        return 1
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
@@ -98,8 +81,8 @@ def _bounds(keyed: DataFrame, ranges: int, seed: int) -> list[tuple]:
         return []
     cap = ranges * _SAMPLE_PER_RANGE
     fraction = min(1.0, 1.5 * cap / total)
-    rows = (keyed.select("__key").sample(fraction=fraction, seed=seed)
-            .limit(2 * cap).orderBy("__key").collect())
+    # About 1.5 * cap rows, drawn from every partition alike.
+    rows = keyed.select("__key").sample(fraction=fraction, seed=seed).orderBy("__key").collect()
     if not rows:
         return []
     step = len(rows) / ranges

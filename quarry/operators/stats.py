@@ -13,30 +13,23 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import SINGLE_RANGE_BYTES, estimated_bytes, running_total
+from quarry.operators.ordering import running_total
 
 
 def _null_safe_join_cond(left: DataFrame, right: DataFrame, keys: list[str]) -> list[Column]:
     return [left[k].eqNullSafe(right[k]) for k in keys]
 
 
-def exact_quantiles(df: DataFrame, value: str, probs, by=(), in_memory: bool | None = None) -> DataFrame:
+def exact_quantiles(df: DataFrame, value: str, probs, by=(), in_memory: bool = False) -> DataFrame:
     """Long table ``(*by, p, quantile, n)`` of exact quantiles of non-null ``value``.
 
-    Groups without any non-null value give no rows.  ``in_memory`` forces
-    (True) or forbids (False) the one-pass path for small inputs; by default
-    the optimizer's size estimate decides.
+    Groups without any non-null value give no rows.  ``in_memory`` is for callers
+    who know that every group is small: one pass holds a group's values in memory.
     """
     by = list(by)
     vals = df.select(*by, F.col(value).cast("double").alias("__x")).filter(F.col("__x").isNotNull())
     vals = vals.filter(~F.isnan("__x"))
-    if in_memory is None:
-        limit = int(df.sparkSession.conf.get("quarry.order.singleRangeBytes", str(SINGLE_RANGE_BYTES)))
-        size = estimated_bytes(vals)
-        in_memory = size is not None and size <= limit
     if in_memory:
-        # Small input (by the optimizer's size estimate): Spark's exact
-        # percentile holds each group's values in memory, in one pass.
         probs_arr = F.array(*[F.lit(float(p)) for p in probs])
         agg = vals.groupBy(*by).agg(F.percentile("__x", probs_arr).alias("__q"), F.count(F.lit(1)).alias("n"))
         return agg.select(*by, F.posexplode("__q").alias("__i", "quantile"), "n").select(
@@ -68,7 +61,7 @@ def exact_quantiles(df: DataFrame, value: str, probs, by=(), in_memory: bool | N
 
 
 def quantile_columns(df: DataFrame, value: str, named_probs: dict[str, float], by=(),
-                     in_memory: bool | None = None) -> DataFrame:
+                     in_memory: bool = False) -> DataFrame:
     """Wide table ``(*by, n, <name>...)`` with one column per named quantile."""
     by = list(by)
     long = exact_quantiles(df, value, list(named_probs.values()), by, in_memory)
