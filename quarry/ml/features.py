@@ -113,15 +113,17 @@ class FeaturePlan:
         self.clv_median = clv_median
 
     @classmethod
-    def fit(cls, train: DataFrame, max_levels: int = 50) -> "FeaturePlan":
+    def fit(cls, train: DataFrame) -> "FeaturePlan":
         meds = {}
         for c in ("MonthlyCharges", "TotalCharges"):
             meds[c] = exact_quantiles(train, c, [0.5]).select("quantile").first()[0]
         lv_rows = (train.select(F.inline(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).alias("v"))
                                                    for c in TWO_VALUED + MANY_VALUED])))
-                   .filter(F.col("v").isNotNull()).groupBy("c").agg(
-                       F.slice(F.array_sort(F.collect_set("v")), 1, max_levels).alias("levels")).collect())
-        levels = {r["c"]: list(r["levels"]) for r in lv_rows}
+                   .filter(F.col("v").isNotNull()).distinct().collect())
+        # Every level becomes a model column, so their number is that of the columns.
+        levels: dict = {}
+        for r in sorted(lv_rows):
+            levels.setdefault(r["c"], []).append(r["v"])
         mon = F.coalesce(F.col("MonthlyCharges"), F.lit(meds["MonthlyCharges"]))
         clv = train.select((F.col("tenure") * mon).alias("clv"))
         clv_median = exact_quantiles(clv, "clv", [0.5]).select("quantile").first()[0]
@@ -137,7 +139,9 @@ class FeaturePlan:
         """SQL expressions, one per feature, in ``feature_names`` order."""
         med_t = repr(float(self.medians["TotalCharges"] or 0.0))
         med_m = repr(float(self.medians["MonthlyCharges"] or 0.0))
-        total = f"coalesce(try_cast(trim(CAST(TotalCharges AS STRING)) AS DOUBLE), {med_t})"
+        blanks = "concat(' ', char(9), char(10), char(11), char(12), char(13))"
+        total = (f"coalesce(nanvl(try_cast(btrim(CAST(TotalCharges AS STRING), {blanks}) AS DOUBLE), "
+                 f"CAST(NULL AS DOUBLE)), {med_t})")
         monthly = f"coalesce(nanvl(CAST(MonthlyCharges AS DOUBLE), CAST(NULL AS DOUBLE)), {med_m})"
         out = []
         for c in TABLE_ORDER:

@@ -376,7 +376,9 @@ def churn_model_bundle(spark: SparkSession, base: str, path: str | None = None)
     best = max(results, key=lambda r: r["roc_auc"] or 0.0)
     model = run["fitted"][best["model"]]
     cd = run["cd"]
-    threshold = mdl.validation_threshold(model, cd.validation)
+    # The saved model knows the validation rows; the cut-off comes from one that doesn't.
+    trial = mdl.fit_pipeline(cd, best["model"], mdl.model_specs()[best["model"]], cd.fit_rows)
+    threshold = mdl.validation_threshold(trial, cd.validation)
     meta = {"model_name": best["model"], "model_version": mdl.MODEL_VERSION,
             "feature_names": ",".join(cd.names), "threshold": threshold, "roc_auc": best["roc_auc"]}
     path = path or fresh_dir(spark, "churn-bundle")
@@ -419,7 +421,7 @@ def churn_random_search(spark: SparkSession, base: str, n_iter: int = 20, seed:
             "min_samples_split": [5, 10, 20], "min_samples_leaf": [3, 5, 10]}
     settings = mdl.sample_settings(grid, n_iter, seed)
     cd = _prepared(spark, base, seed)
-    folds = fe.stratified_folds(cd.fit_rows, seed=seed)
+    folds = fe.stratified_folds(cd.train_rows, seed=seed)
     aucs, cv_model = mdl.cross_validated_auc(cd, folds, settings)
     cd.cache["forest"] = cv_model.bestModel
     rows = [(s["n_estimators"], s["max_depth"], s["min_samples_split"], s["min_samples_leaf"], float(a))
