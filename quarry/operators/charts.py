@@ -306,8 +306,9 @@ def binned_pairs(df: DataFrame, cols, bins: int = 10) -> DataFrame:
     """Counts per (col_a, col_b, bin_a, bin_b) for every ordered column pair on
     rows where both are present; on the diagonal the counts are one-way."""
     edges = {}
-    row = df.agg(*[F.min(F.col(c).cast("double")).alias(f"lo{i}") for i, c in enumerate(cols)],
-                 *[F.max(F.col(c).cast("double")).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
+    number = lambda c: F.nanvl(F.col(c).cast("double"), F.lit(None))  # NaN counts as missing
+    row = df.agg(*[F.min(number(c)).alias(f"lo{i}") for i, c in enumerate(cols)],
+                 *[F.max(number(c)).alias(f"hi{i}") for i, c in enumerate(cols)]).first()
     for i, c in enumerate(cols):
         if row[f"lo{i}"] is not None:
             edges[c] = bin_edges(float(row[f"lo{i}"]), float(row[f"hi{i}"]), bins)[2]

@@ -93,6 +93,17 @@ def read_if_exists(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return spark.read.schema(schema).parquet(path)
 
 
+def committed_versions(spark: SparkSession, path: str, last_part: str) -> list[str]:
+    """Version folders in ``path``, oldest first, whose ``last_part`` was written whole."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(folder):
+        return []
+    found = sorted(s.getPath().getName() for s in fs.listStatus(folder))
+    done = lambda name: fs.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path}/{name}/{last_part}/_SUCCESS"))
+    return [f"{path}/{name}" for name in found if done(name)]
+
+
 def post_transfers(accounts: DataFrame, transfers: DataFrame,
                    posted_before: DataFrame | None = None) -> TransferRun:
     """Post a batch of transfers: replays count once; a transfer posts when its

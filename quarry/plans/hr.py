@@ -3,6 +3,9 @@ runs, range-partitioned storage, transfers between accounts."""
 
 from __future__ import annotations
 
+import uuid
+from decimal import Decimal
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,7 +44,7 @@ def department_raise_and_delete(spark: SparkSession, base: str, dept: str = "HR"
     department; the changed table is written to a new location."""
     e = read_table(spark, base, "employees")
     raised = mt.update_where(e, F.col("department") == F.lit(dept),
-                             {"salary": F.round(F.col("salary") * (1 + F.lit(pct) / 100), 2)})
+                             {"salary": F.round(F.col("salary") * F.lit(1 + Decimal(str(pct)) / 100), 2)})
     kept = mt.delete_where(raised, (F.col("name") == F.lit(del_name)) & (F.col("department") == F.lit(del_dept)))
     target = target or fresh_dir(spark, "employees-changed")
     kept.write.parquet(target)
@@ -273,7 +276,7 @@ def salary_math_labels(spark: SparkSession, base: str) -> DataFrame:
         F.log10(s).alias("log10_salary"),
         F.ceil(s / 1000).cast("bigint").alias("ceil_k"),
         F.floor(s / 1000).cast("bigint").alias("floor_k"),
-        F.least(F.greatest(s, F.lit(30000)), F.lit(150000)).cast("decimal(10,2)").alias("clipped"),
+        F.when(s.isNotNull(), F.least(F.greatest(s, F.lit(30000)), F.lit(150000))).cast("decimal(10,2)").alias("clipped"),
         F.when(s.isNotNull(), F.concat(F.lit("$"), F.format_number(s, 2))).alias("label"),
         F.when(s.isNotNull(), F.concat(pct.cast("decimal(38,1)").cast("string"), F.lit("%"))).alias("pct_label"))
 
@@ -284,7 +287,7 @@ SELECT id, CAST(round_even(salary / 12, 2) AS DOUBLE) AS monthly, CAST(floor(sal
        CAST(salary - 7 * floor(salary / 7) AS DOUBLE) AS floor_mod, sqrt(salary) AS sqrt_salary,
        log10(salary) AS log10_salary, CAST(ceil(salary / 1000) AS BIGINT) AS ceil_k,
        CAST(floor(salary / 1000) AS BIGINT) AS floor_k,
-       CAST(least(greatest(salary, 30000), 150000) AS DECIMAL(10, 2)) AS clipped,
+       CASE WHEN salary IS NOT NULL THEN CAST(least(greatest(salary, 30000), 150000) AS DECIMAL(10, 2)) END AS clipped,
        '$' || format('{:,.2f}', CAST(salary AS DOUBLE)) AS label,
        printf('%.1f', round(CAST(salary AS DECIMAL(18, 2)) * 100 / (SELECT mean FROM m), 1)) || '%' AS pct_label
 FROM employees
@@ -292,18 +295,28 @@ FROM employees
 
 
 def apply_transfers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
-    """Post a batch of transfers to balances in one step.  New balances,
-    skipped transfers (with a reason) and the posted ids are written under
-    ``out``; ids already posted there are never posted again."""
+    """Post a batch of transfers to balances in one step.
+
+    Each run adds a version under ``out``: the transfers posted and those skipped
+    (with a reason), then the new balances, whose completion commits all three.  The
+    next run starts from the last committed balances and leaves out transfers that
+    were posted or skipped before, so a batch given twice changes nothing."""
     accounts = read_table(spark, base, "accounts")
     transfers = read_table(spark, base, "transfers")
     out = out or fresh_dir(spark, "transfers-run")
-    posted_before = mt.read_if_exists(spark, f"{out}/posted", "transfer_id BIGINT")
-    result = mt.post_transfers(accounts, transfers, posted_before)
-    result.skipped.write.mode("append").parquet(f"{out}/skipped")
-    result.balances.write.mode("overwrite").parquet(f"{out}/balances")
-    result.posted.write.mode("append").parquet(f"{out}/posted")
-    return spark.read.schema(result.balances.schema).parquet(f"{out}/balances")
+    versions = mt.committed_versions(spark, out, "balances")
+    handled = None
+    if versions:
+        parts = [f"{v}/{part}" for v in versions for part in ("posted", "skipped")]
+        handled = spark.read.schema("transfer_id BIGINT").parquet(*parts)
+        last = spark.read.parquet(f"{versions[-1]}/balances").select("id", F.col("new_balance").alias("last"))
+        accounts = accounts.join(last, "id", "left").withColumn("balance", F.coalesce("last", "balance")).drop("last")
+    result = mt.post_transfers(accounts, transfers, handled)
+    version = f"{out}/{len(versions):08d}-{uuid.uuid4().hex[:8]}"
+    result.skipped.write.parquet(f"{version}/skipped")
+    result.posted.write.parquet(f"{version}/posted")
+    result.balances.write.parquet(f"{version}/balances")
+    return spark.read.schema(result.balances.schema).parquet(f"{version}/balances")
 
 
 APPLY_TRANSFERS_SQL = """

@@ -432,17 +432,17 @@ UNION ALL (SELECT 'top_payment_method', payment_method, n FROM p ORDER BY n DESC
 
 def purchase_type_crosstab(spark: SparkSession, base: str) -> DataFrame:
     """Receipts by city and purchase type with row percentages; every pair of
-    seen values is kept, absent cells as 0.  A pivot on the discovered types
-    (at most ``spark.sql.pivotMaxValues``) and a stack back to long form."""
+    seen values is kept, absent cells as 0.  Types stay row values as stored, so two
+    that differ only by case are told apart."""
     d = _sales(spark, base, "city", "purchase_type")
     counts = d.groupBy("city", "purchase_type").agg(F.count(F.lit(1)).alias("c"))
-    wide = counts.groupBy("city").pivot("purchase_type").agg(F.first("c"))
-    types = wide.columns[1:]
-    cell = {t: F.coalesce(F.col(f"`{t}`"), F.lit(0)) for t in types}
-    total = sum(cell.values(), F.lit(0))
-    return wide.select("city", F.inline(F.array(*[
-        F.struct(F.lit(t).alias("purchase_type"), cell[t].cast("bigint").alias("receipts"),
-                 (cell[t] * 100.0 / total).alias("row_pct")) for t in types])))
+    types = [r[0] for r in counts.select("purchase_type").distinct().collect()]  # one column each in the table's chart
+    seen = counts.groupBy("city").agg(F.sum("c").alias("total"), F.collect_list(F.struct("purchase_type", "c")).alias("cells"))
+    cells = seen.withColumn("purchase_type", F.explode(F.array(*[F.lit(t).cast("string") for t in types])))
+    own = F.filter("cells", lambda x: x["purchase_type"].eqNullSafe(F.col("purchase_type")))
+    receipts = F.coalesce(F.try_element_at(own, F.lit(1))["c"], F.lit(0))
+    return cells.select("city", "purchase_type", receipts.cast("bigint").alias("receipts"),
+                        (receipts * 100.0 / F.col("total")).alias("row_pct"))
 
 
 PURCHASE_TYPE_CROSSTAB_SQL = """

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import html as _html
 import re
 from html.parser import HTMLParser
 
@@ -59,7 +58,7 @@ class _TableCells(HTMLParser):
     def _close_cell(self, t):
         c = t["cell"]
         if c is not None:
-            text = _WS.sub(" ", _html.unescape("".join(c["text"]))).strip()
+            text = _WS.sub(" ", "".join(c["text"])).strip()
             self.cells.append((t["no"], t["row"], t["col"], c["header"], text))
             t["cell"] = None
 
