@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.links import Groups, judge
-from quarry.llm.tables import utf8, written
+from quarry.llm.tables import free_name, utf8, written
 
 CHUNK_GRAMS = 1 << 20
 # What a document costs in a chunk besides its n-grams; with CHUNK_GRAMS it bounds
@@ -142,12 +142,18 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     # Band groups of two or more classes, and the chunk of each class.
     banded = classes.select("key", "size", F.explode("bands").alias("band"))
-    groups = written(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("size") + DOCUMENT_COST).alias("cost"))
-                     .filter("n > 1"), "bands")
-    members = written(banded.join(groups, "band").select("key", "band", "n", "cost"), "members")
-    homes = members.groupBy("key").agg(F.max(F.struct("n", "band", "cost")).alias("home"))
-    parts = F.ceil(F.col("home.cost") / CHUNK_GRAMS)
-    homes = written(homes.select("key", F.xxhash64("home.band", F.pmod(F.xxhash64("key"), parts)).alias("chunk")), "chunks")
+    groups = written(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).filter("n > 1"), "bands")
+    members = written(banded.join(groups, "band").select("key", "size", "band", F.struct("n", "band").alias("home")), "members")
+    # A class takes the largest band group among its own and its partners' own, so
+    # that alike classes gather in one place though their bands differ.
+    for _ in range(2):
+        own = members.groupBy("key").agg(F.max("home").alias("home"))
+        lead = members.select("key", "band").join(own, "key").groupBy("band").agg(F.max("home").alias("home"))
+        members = written(members.drop("home").join(lead, "band"), "members")
+    homes = written(members.groupBy("key").agg(F.max("home").alias("home"), F.max("size").alias("size")), "homes")
+    parts = homes.groupBy("home").agg(F.ceil(F.sum(F.col("size") + DOCUMENT_COST) / CHUNK_GRAMS).alias("parts"))
+    homes = written(homes.join(parts, "home").select(
+        "key", F.xxhash64("home", F.pmod(F.xxhash64("key"), "parts")).alias("chunk")), "chunks")
     met = written(members.select("key", "band").join(homes, "key").select("band", "chunk").distinct(), "met")
     beside = (met.join(met.withColumnRenamed("chunk", "other"), "band").filter("chunk <= other")
               .select("chunk", "other").distinct())
@@ -163,7 +169,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # The texts of the classes that met another one; any document of a class will do.
     chosen = signed.join(visits, "key").filter(F.col("id").eqNullSafe(F.col("class_id")))
     chosen = written(chosen.dropDuplicates(["key"]).select("id", "key", "copies", "visits"), "visits")
-    found = (pairs.join(chosen.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")))
+    # Their number follows the corpus, so they are never broadcast.
+    found = (pairs.join(chosen.withColumnRenamed("id", "of").hint("merge"), F.col("id").eqNullSafe(F.col("of")))
              .select("key", "copies", "visits", grams_of("text").alias("grams"))
              .select("key", "copies", "grams", F.inline("visits")))
     compared = found.groupBy("chunk", "other").applyInArrow(
@@ -172,3 +179,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     judged = judge(classes, compared)
     return signed.select("id", "key").join(judged, "key").select("id", "class_id", "n_links", "group_id")
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
+    """One document of each group of ``near_duplicates``: the one with the least id.
+    Rows that share an id and a text count as one."""
+    found = near_duplicates(docs, id_col, text_col, **options)
+    name, text = free_name(docs, "near_id"), free_name(docs, "near_text")
+    kept = found.filter(F.col("id").eqNullSafe(F.col("group_id"))).select(F.col("id").alias(name)).distinct()
+    rows = docs.withColumn(text, F.xxhash64(F.col(text_col))).join(kept.hint("merge"), F.col(id_col).eqNullSafe(F.col(name)))
+    return rows.dropDuplicates([name, text]).drop(name, text)
