@@ -14,8 +14,10 @@ import codecs
 import heapq
 import json
 import os
+import re
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +28,34 @@ from pyspark.sql import functions as F
 CHUNK_CHARS = 1 << 16
 WINDOW_BYTES = 1 << 12
 CACHED_PIECES = 300_000
-# White space as the vocabulary's own splitter knows it; \s of the regex package has more.
-SPACE = r"\t-\r\x20\x85\xa0  -     　"
-PIECES = regex.compile(
-    rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{SPACE}\p{{L}}\p{{N}}]+|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+# White space as the vocabulary's own splitter knows it.
+SPACE = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
+
+
+def _ranges(category: str) -> str:
+    """The characters of a Unicode category below U+10000, as ranges."""
+    known = "".join(map(chr, [*range(0xD800), *range(0xE000, 0x10000)]))
+    return "".join(f"{re.escape(m[0][0])}-{re.escape(m[0][-1])}" for m in regex.finditer(category + "+", known))
+
+
+def _pieces(letter: str, digit: str) -> str:
+    return (rf"'s|'t|'re|'ve|'m|'ll|'d| ?[{letter}]+| ?[{digit}]+| ?[^{SPACE}{letter}{digit}]+"
+            rf"|[{SPACE}]+(?![^{SPACE}])|[{SPACE}]+")
+
+
+ANY_PIECES = regex.compile(_pieces(r"\p{L}", r"\p{N}"))
+# The same for texts without characters from U+10000 on: the re package then looks
+# characters up in a bitmap, which is more than twice as fast.
+PLAIN_PIECES = re.compile(_pieces(_ranges(r"\p{L}"), _ranges(r"\p{N}")))
 # What a piece that is still open can go on with, tried in this order on its last character.
 RUNS = [regex.compile(x) for x in (r"\p{L}+", r"\p{N}+", rf"[{SPACE}]+(?![^{SPACE}])", rf"[^{SPACE}\p{{L}}\p{{N}}]+")]
 
 
+def splitter(text: str) -> re.Pattern | regex.Pattern:
+    plain = text.isascii() or len(text.encode("utf-16-le")) == 2 * len(text)
+    return PLAIN_PIECES if plain else ANY_PIECES
+
+
 def byte_letters() -> list[str]:
     """The character that stands for each byte in the vocabulary file: printable
     Latin-1 characters for themselves, the others for 256 and up in turn."""
@@ -44,16 +66,19 @@ def byte_letters() -> list[str]:
 
 @dataclass
 class BpeModel:
-    """``tokens``: the bytes of each id. ``merges``: rank and result of each pair
-    of ids. ``special``: ids of strings that are cut out of a text first."""
+    """``tokens``: the bytes of each id. ``merges``: the rank of each pair of ids.
+    ``made``: the id that the merge of each rank makes. ``special``: ids of strings
+    that are cut out of a text first. ``pieces``: ids of pieces met lately."""
 
     tokens: list[bytes]
-    merges: dict[tuple[int, int], tuple[int, int]]
+    merges: dict[tuple[int, int], int]
+    made: list[int]
     special: dict[str, int]
     lookahead: int
+    pieces: dict[str, list[int]] = field(default_factory=dict)
 
 
-def sufficient_lookahead(tokens: list[bytes], merges: dict[tuple[int, int], tuple[int, int]]) -> int:
+def sufficient_lookahead(tokens: list[bytes], merges: dict[tuple[int, int], int], made: list[int]) -> int:
     """Bytes after the end of a token on which it can depend, at most.
 
     Merges are taken by rank.  ``reach[t]`` is how far beyond its end the presence
@@ -61,7 +86,8 @@ def sufficient_lookahead(tokens: list[bytes], merges: dict[tuple[int, int], tupl
     v, on v and all that v depends on; when t is made of u and v, on what they do.
     """
     reach = [0] * len(tokens)
-    for (u, v), (_, t) in sorted(merges.items(), key=lambda m: m[1][0]):
+    for (u, v), rank in sorted(merges.items(), key=lambda m: m[1]):
+        t = made[rank]
         reach[t] = max(reach[t], reach[v], reach[u] - len(tokens[v]))
         reach[u] = max(reach[u], len(tokens[v]) + reach[v])
     return max((len(t) + r for t, r in zip(tokens, reach)), default=0)
@@ -80,8 +106,9 @@ def load_bpe(path: str) -> BpeModel:
     for text, i in special.items():
         tokens[i] = text.encode()
     pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-    merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
-    return BpeModel(tokens, merges, special, sufficient_lookahead(tokens, merges))
+    merges = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
+    made = [vocab[a + b] for a, b in pairs]
+    return BpeModel(tokens, merges, made, special, sufficient_lookahead(tokens, merges, made))
 
 
 class Encoder:
@@ -93,8 +120,7 @@ class Encoder:
         for i in reversed(range(len(model.tokens))):
             if len(model.tokens[i]) == 1:
                 self.of_byte[model.tokens[i][0]] = i
-        self.cache: dict[str, list[int]] = {}
-        self.cut = regex.compile("|".join(map(regex.escape, sorted(model.special, key=len, reverse=True))) or "(?!)")
+        self.cut = re.compile("|".join(map(re.escape, sorted(model.special, key=len, reverse=True))) or "(?!)")
         # A piece is final when this many characters after it are known: two for 're,
         # or as many as may turn out to be a special string.
         self.hold = max([2, *map(len, model.special)])
@@ -132,21 +158,21 @@ class Encoder:
             if not last and end + self.hold > len(text):
                 return self._open(text[:max(0, end - self.hold)]), text[max(0, end - self.hold):]
             out, self.run, at = self._close(text[:end]), None, end
-        pieces = PIECES.findall(text, at)
+        pieces = splitter(text).findall(text, at)
         rest = ""
         if not last:
             size = 0
             while pieces and size < self.hold:
                 size += len(pieces.pop())
             rest = text[len(text) - size:]
-        cache = self.cache
+        cache = self.model.pieces
         for piece in pieces:
             ids = cache.get(piece)
             if ids is None:
                 ids = self._piece(piece)
             out += ids
         if len(rest) > WINDOW_BYTES:
-            piece = PIECES.match(rest)[0]
+            piece = splitter(rest).match(rest)[0]
             if len(piece) > WINDOW_BYTES:
                 self.run = next(r for r in RUNS if r.fullmatch(piece[-1]))
                 end = len(piece) - self.hold
@@ -158,9 +184,11 @@ class Encoder:
             return self._close(piece)
         ids = self._merge(piece.encode())
         if len(piece) <= 64:
-            if len(self.cache) >= CACHED_PIECES:
-                self.cache.clear()
-            self.cache[piece] = ids
+            cache = self.model.pieces
+            if len(cache) >= CACHED_PIECES:  # the older half goes
+                for old in list(islice(cache, CACHED_PIECES // 2)):
+                    del cache[old]
+            cache[piece] = ids
         return ids
 
     def _open(self, text: str) -> list[int]:
@@ -189,31 +217,33 @@ class Encoder:
     def _merge(self, data: bytes) -> list[int]:
         """Apply the merges to one piece: lowest rank first, then leftmost."""
         ids = [self.of_byte[b] for b in data]
-        merges = self.model.merges
-        if len(ids) <= 40:
-            while len(ids) > 1:
-                found = [m for p in zip(ids, ids[1:]) if (m := merges.get(p))]
-                if not found:
-                    break
-                rank, new = min(found)
-                i = next(i for i, p in enumerate(zip(ids, ids[1:])) if merges.get(p, (-1,))[0] == rank)
-                ids[i:i + 2] = [new]
+        merges, made, none = self.model.merges, self.model.made, len(self.model.made)
+        ranks = [merges.get(p, none) for p in zip(ids, ids[1:])]
+        if len(ids) <= 64:
+            while ranks and (rank := min(ranks)) < none:
+                i = ranks.index(rank)
+                ids[i:i + 2] = [made[rank]]
+                del ranks[i]
+                if i:
+                    ranks[i - 1] = merges.get((ids[i - 1], ids[i]), none)
+                if i < len(ranks):
+                    ranks[i] = merges.get((ids[i], ids[i + 1]), none)
             return ids
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        queue = [(m[0], i, m[1], p) for i, p in enumerate(zip(ids, ids[1:])) if (m := merges.get(p))]
+        queue = [(rank, i, ids[i], ids[i + 1]) for i, rank in enumerate(ranks) if rank < none]
         heapq.heapify(queue)
         while queue:
-            _, i, new, pair = heapq.heappop(queue)
+            rank, i, left, right = heapq.heappop(queue)
             j = after[i]
-            if j >= end or (ids[i], ids[j]) != pair:
+            if j >= end or ids[i] != left or ids[j] != right:
                 continue
-            ids[i], ids[j], after[i] = new, -1, after[j]
+            ids[i], ids[j], after[i] = made[rank], -1, after[j]
             if after[j] < end:
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < end and (m := merges.get((ids[a], ids[b]))):
-                    heapq.heappush(queue, (m[0], a, m[1], (ids[a], ids[b])))
+                if a >= 0 and b < end and (rank := merges.get((ids[a], ids[b]), none)) < none:
+                    heapq.heappush(queue, (rank, a, ids[a], ids[b]))
         return [i for i in ids if i >= 0]
 
 
