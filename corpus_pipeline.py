@@ -48,9 +48,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text again."""
     bpe = Bpe(spark, vocabulary_path("byte_bpe_50k.json"))
-    encoded = docs.select("doc_id", "source", "text").withColumn("ids", bpe.encode(F.col("text")))
-    return encoded.select("doc_id", "source", "ids", F.size("ids").alias("n_tokens"),
-                          (bpe.decode(F.col("ids")) == F.coalesce("text", F.lit(""))).alias("exact"))
+    encoded = docs.select("doc_id", "source", "text", bpe.round_trip(F.col("text")).alias("bpe"))
+    return encoded.select("doc_id", "source", "bpe.ids", F.size("bpe.ids").alias("n_tokens"),
+                          (F.col("bpe.text") == F.coalesce("text", F.lit(""))).alias("exact"))
 
 
 STAGES = [("toxicity", drop_toxic), ("line dedup", drop_lines), ("n-gram Jaccard join", drop_copies),

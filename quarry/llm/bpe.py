@@ -66,12 +66,13 @@ def byte_letters() -> list[str]:
 
 @dataclass
 class BpeModel:
-    """``tokens``: the bytes of each id. ``merges``: the rank of each pair of ids.
+    """``tokens``: the bytes of each id. ``merges``: the rank of each pair of ids,
+    the left one shifted by 32 bits.
     ``made``: the id that the merge of each rank makes. ``special``: ids of strings
     that are cut out of a text first. ``pieces``: ids of pieces met lately."""
 
     tokens: list[bytes]
-    merges: dict[tuple[int, int], int]
+    merges: dict[int, int]
     made: list[int]
     special: dict[str, int]
     lookahead: int
@@ -108,7 +109,9 @@ def load_bpe(path: str) -> BpeModel:
     pairs = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
     merges = {(vocab[a], vocab[b]): rank for rank, (a, b) in enumerate(pairs)}
     made = [vocab[a + b] for a, b in pairs]
-    return BpeModel(tokens, merges, made, special, sufficient_lookahead(tokens, merges, made))
+    lookahead = sufficient_lookahead(tokens, merges, made)
+    # One number for a pair of ids is found faster than a tuple.
+    return BpeModel(tokens, {a << 32 | b: rank for (a, b), rank in merges.items()}, made, special, lookahead)
 
 
 class Encoder:
@@ -218,16 +221,16 @@ class Encoder:
         """Apply the merges to one piece: lowest rank first, then leftmost."""
         ids = [self.of_byte[b] for b in data]
         merges, made, none = self.model.merges, self.model.made, len(self.model.made)
-        ranks = [merges.get(p, none) for p in zip(ids, ids[1:])]
+        ranks = [merges.get(a << 32 | b, none) for a, b in zip(ids, ids[1:])]
         if len(ids) <= 64:
             while ranks and (rank := min(ranks)) < none:
                 i = ranks.index(rank)
                 ids[i:i + 2] = [made[rank]]
                 del ranks[i]
                 if i:
-                    ranks[i - 1] = merges.get((ids[i - 1], ids[i]), none)
+                    ranks[i - 1] = merges.get(ids[i - 1] << 32 | ids[i], none)
                 if i < len(ranks):
-                    ranks[i] = merges.get((ids[i], ids[i + 1]), none)
+                    ranks[i] = merges.get(ids[i] << 32 | ids[i + 1], none)
             return ids
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
@@ -242,7 +245,7 @@ class Encoder:
             if after[j] < end:
                 before[after[j]] = i
             for a, b in ((before[i], i), (i, after[i])):
-                if a >= 0 and b < end and (rank := merges.get((ids[a], ids[b]), none)) < none:
+                if a >= 0 and b < end and (rank := merges.get(ids[a] << 32 | ids[b], none)) < none:
                     heapq.heappush(queue, (rank, a, ids[a], ids[b]))
         return [i for i in ids if i >= 0]
 
@@ -284,11 +287,7 @@ class Bpe:
         def ids_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = Encoder(model.value)
             for column in columns:
-                ids, ends = [], [0]
-                for value in column:
-                    ids.append(np.array(encoder.encode(value.as_py() or ""), np.int32))
-                    ends.append(ends[-1] + ids[-1].size)
-                yield pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids or [np.zeros(0, np.int32)])))
+                yield _id_lists([np.array(encoder.encode(value.as_py() or ""), np.int32) for value in column])
 
         return ids_of(text.cast("string"))
 
@@ -303,3 +302,26 @@ class Bpe:
                 yield pa.array([decoder.feed(v.values.to_numpy().tolist() if v.is_valid else (), True) for v in column], pa.string())
 
         return text_of(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """``ids`` of each whole text and the ``text`` decoded from them, as a struct.
+        The same as ``encode`` and then ``decode``, with half the Python processes."""
+        model = self.model
+
+        @F.arrow_udf("struct<ids: array<int>, text: string>")
+        def both_of(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            encoder, decoder = Encoder(model.value), Decoder(model.value)
+            for column in columns:
+                ids, texts = [], []
+                for value in column:
+                    found = encoder.encode(value.as_py() or "")
+                    ids.append(np.array(found, np.int32))
+                    texts.append(decoder.feed(found, True))
+                yield pa.StructArray.from_arrays([_id_lists(ids), pa.array(texts, pa.string())], names=["ids", "text"])
+
+        return both_of(text.cast("string"))
+
+
+def _id_lists(ids: list[np.ndarray]) -> pa.ListArray:
+    ends = np.cumsum([0, *map(len, ids)])
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(ids or [np.zeros(0, np.int32)])))

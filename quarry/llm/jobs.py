@@ -31,11 +31,11 @@ def bpe_round_trip(spark: SparkSession, base: str, vocabulary: str | None = None
     decoded from them.  ``vocabulary`` defaults to the 50k byte-level BPE file in
     the folder that TOKENIZER_DIR names."""
     bpe = Bpe(spark, vocabulary or vocabulary_path("byte_bpe_50k.json"))
-    encoded = read_table(spark, base, "documents", "doc_id", "text").withColumn("ids", bpe.encode(F.col("text")))
+    encoded = read_table(spark, base, "documents", "doc_id", "text").select("doc_id", bpe.round_trip(F.col("text")).alias("bpe"))
     return encoded.select(
-        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(F.col("ids")), 256).alias("decoded_sha256"))
+        "doc_id", F.size("bpe.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("bpe.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bpe.text", 256).alias("decoded_sha256"))
 
 
 def ngram_jaccard_join(spark: SparkSession, base: str) -> DataFrame:

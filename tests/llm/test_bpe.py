@@ -83,4 +83,6 @@ def test_columns_round_trip(spark):
     got = {r["doc_id"]: r for r in df.select("doc_id", bpe.encode(df["text"]).alias("ids")).select("doc_id", "ids", bpe.decode(F.col("ids")).alias("back")).collect()}
     assert {i: r["back"] for i, r in got.items()} == {i: t or "" for i, t in rows}
     assert got[0]["ids"] == []
+    both = {r["doc_id"]: r["bpe"] for r in df.select("doc_id", bpe.round_trip(df["text"]).alias("bpe")).collect()}
+    assert {i: (b["ids"], b["text"]) for i, b in both.items()} == {i: (r["ids"], r["back"]) for i, r in got.items()}
     assert df.limit(0).select(bpe.encode(df["text"])).collect() == []
