@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from quarry.ml import evaluation as ev
 from quarry.ml import features as fe
 from quarry.ml import models as mdl
+from quarry.ml import search
 from quarry.plans.common import subscribers
 from quarry.session import fresh_dir
 from quarry.sources.catalog import read_table
@@ -421,15 +422,18 @@ def churn_random_search(spark: SparkSession, base: str, n_iter: int = 20, seed:
             "min_samples_split": [5, 10, 20], "min_samples_leaf": [3, 5, 10]}
     settings = mdl.sample_settings(grid, n_iter, seed)
     cd = _prepared(spark, base, seed)
-    folds = fe.stratified_folds(cd.train_rows, seed=seed)
-    aucs, cv_model = mdl.cross_validated_auc(cd, folds, settings)
-    cd.cache["forest"] = cv_model.bestModel
+    folds = fe.stratified_folds(cd.train_rows, seed=seed).select("customerID", "fold")
+    ready = mdl.training_features(cd, cd.train_rows).join(folds, "customerID").select("features", "label", "weight", "fold")
+    path = fresh_dir(spark, "churn-folds")
+    ready.write.parquet(path)  # every fit reads these rows
+    ready = spark.read.schema(ready.schema).parquet(path)
+    aucs = search.cross_validated_auc(ready, settings)
     rows = [(s["n_estimators"], s["max_depth"], s["min_samples_split"], s["min_samples_leaf"], float(a))
             for s, a in zip(settings, aucs)]
     ranked = sorted(range(len(rows)), key=lambda i: (-rows[i][4], rows[i][0]))
     out = [(*rows[i], r + 1) for r, i in enumerate(ranked)]
-    target = target or fresh_dir(spark, "churn-forest")
-    cv_model.bestModel.write().overwrite().save(target)
+    cd.cache["forest"] = search.refit(ready, settings[ranked[0]])
+    cd.cache["forest"].save(target or fresh_dir(spark, "churn-forest"))
     return spark.createDataFrame(out, "n_estimators int, max_depth int, min_samples_split int, "
                                       "min_samples_leaf int, mean_cv_auc double, rank int")
 
