@@ -9,6 +9,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.bins import cut_bins
+from quarry.functions.text import normalized_label
 from quarry.operators import maintenance as mt
 from quarry.operators.ordering import running_total
 from quarry.plans.common import DEFAULT_AS_OF
@@ -333,3 +335,50 @@ SELECT a.id, a.holder, coalesce(a.balance, 0) AS old_balance,
        coalesce(a.balance, 0) + coalesce(s.delta, 0) < 0 AS overdrawn
 FROM accounts a LEFT JOIN s ON s.id = a.id
 """
+
+
+def payroll_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Every payment with its payee and the first thing wrong with it: an unknown
+    employee, a missing amount, or a repeat of an earlier payment for the same date.
+
+    Only dates paid more than once are joined back, a small table."""
+    payroll = read_table(spark, base, "payroll")
+    employees = read_table(spark, base, "employees").select(
+        F.col("id").alias("emp_id"), "name", "department", F.lit(True).alias("known"))
+    repeated = payroll.groupBy("emp_id", "payment_date").agg(
+        F.min("id").alias("first_id"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n")
+    issue = (F.when(F.col("known").isNull(), "unknown employee")
+             .when(F.col("amount").isNull(), "missing amount")
+             .when(F.col("id") > F.col("first_id"), "repeated payment")
+             .otherwise("none"))
+    paid = employees.join(payroll, "emp_id", "right").join(repeated, ["emp_id", "payment_date"], "left")
+    return paid.select("id", "emp_id", "name", "department", "amount", "payment_date", issue.alias("issue"))
+
+
+PAYROLL_AUDIT_SQL = """
+SELECT p.id, p.emp_id, e.name, e.department, p.amount, p.payment_date,
+       CASE WHEN e.id IS NULL THEN 'unknown employee' WHEN p.amount IS NULL THEN 'missing amount'
+            WHEN EXISTS (SELECT 1 FROM payroll q WHERE q.emp_id = p.emp_id AND q.payment_date = p.payment_date
+                         AND q.id < p.id) THEN 'repeated payment'
+            ELSE 'none' END AS issue
+FROM payroll p LEFT JOIN employees e ON e.id = p.emp_id
+"""
+
+
+def salary_grades(spark: SparkSession, base: str, breaks=(0, 50000, 70000, float("inf")),
+                  labels=("Low", "Medium", "High")) -> DataFrame:
+    """Headcount and pay per department and salary grade, grades being intervals
+    that include their upper break."""
+    return read_table(spark, base, "employees", "department", "salary").groupBy(
+        normalized_label("department").alias("department"), cut_bins("salary", breaks, labels).alias("salary_grade")
+    ).agg(F.count(F.lit(1)).alias("employees"), F.sum("salary").cast("decimal(20,2)").alias("total_salary"),
+          F.avg(F.col("salary").cast("double")).alias("mean_salary"))
+
+
+SALARY_GRADES_SQL = f"""
+SELECT upper(regexp_replace(department, '^{_WS_SQL}+|{_WS_SQL}+$', '', 'g')) AS department,
+       CASE WHEN salary <= 0 THEN NULL WHEN salary <= 50000 THEN 'Low' WHEN salary <= 70000 THEN 'Medium'
+            WHEN salary > 70000 THEN 'High' END AS salary_grade,
+       count(*) AS employees, sum(salary) AS total_salary, avg(salary) AS mean_salary
+FROM employees GROUP BY 1, 2
+"""

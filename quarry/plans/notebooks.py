@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.dates import parse_day_first, parse_time_hour
-from quarry.functions.text import strip_to_null
+from quarry.functions.text import strip_to_null, strip_ws
 from quarry.operators import charts, cleaning, profile
 from quarry.operators.stats import group_mode, quantile_columns
 from quarry.plans.common import receipts, responses
@@ -20,6 +20,18 @@ from quarry.sources.catalog import read_table
 FITNESS_NUMERIC = ["Age", "Education", "Usage", "Fitness", "Income", "Miles"]
 SURVEY_QUESTIONS = ["gender", "age_group", "purpose_of_visit", "payment_type", "menu_card", "visit_frequency",
                     "wait_time", "visit_with", "price_satisfaction", "restaurant_grade", "recommendation"]
+WEEKDAYS = ["monday", "tuesday", "wednesday", "thursday", "friday", "saturday", "sunday"]
+# Answers as they should be spelled, by question, and other spellings seen for them.
+RECODED = ["gender", "payment_type", "menu_card", "wait_time", "recommendation"]
+ANSWER_SPELLINGS = [
+    ("gender", "Male", "Male"), ("gender", "Female", "Female"),
+    ("payment_type", "Cash", "Cash"), ("payment_type", "Card", "Card"),
+    ("payment_type", "UPI", "UPI"), ("payment_type", "Wallet", "Wallet"),
+    ("menu_card", "Y", "Yes"), ("menu_card", "No", "No"),
+    ("wait_time", "<10 min", "Less than 10 min"), ("wait_time", "10-20 min", "10-20 min"),
+    ("wait_time", "20-30min", "20-30 min"), ("wait_time", ">30 min", ">30 min"),
+    ("recommendation", "Yes", "Yes"), ("recommendation", "No", "No"), ("recommendation", "Maybe", "Maybe"),
+]
 SURVEY_TEXT = SURVEY_QUESTIONS + ["comments"]
 _WS_SQL = "[\\t\\n\\x0B\\f\\r\\p{Z}]"
 
@@ -557,3 +569,61 @@ def table_info(spark: SparkSession, base: str) -> DataFrame:
 def profile_table(spark: SparkSession, base: str) -> DataFrame:
     """Automatic per-column profile of the raw churn table."""
     return profile.profile_table(read_table(spark, base, "subscribers"))
+
+
+def weekly_sales_grid(spark: SparkSession, base: str) -> DataFrame:
+    """Daily sales laid out as a calendar: one row per week, one column per weekday.
+    Days outside the range of sale dates are NULL, days without sales 0."""
+    week = F.trunc("day", "week")
+    # weekday() counts from Monday, as the columns do.
+    return daily_sales_resample(spark, base).groupBy(week.cast("date").alias("week_start")).agg(
+        *[F.max(F.when(F.weekday("day") == i, F.col("total_sale"))).alias(d) for i, d in enumerate(WEEKDAYS)])
+
+
+WEEKLY_SALES_GRID_SQL = f"""
+WITH d AS ({DAILY_SALES_RESAMPLE_SQL})
+SELECT CAST(date_trunc('week', day) AS DATE) AS week_start,
+       {", ".join(f"max(total_sale) FILTER (isodow(day) = {i}) AS {d}" for i, d in enumerate(WEEKDAYS, 1))}
+FROM d GROUP BY 1
+"""
+
+
+def survey_answer_recode(spark: SparkSession, base: str, lookup=ANSWER_SPELLINGS) -> DataFrame:
+    """Survey answers brought to one spelling through ``lookup``, rows of (question,
+    spelling, answer), and the questions whose answer it does not know.
+
+    Spellings match after trimming and lower-casing, and every answer is a spelling of
+    itself.  The lookup comes with the call, so each question joins it by broadcast.
+    A spelling given with two answers takes the first in order of name."""
+    rows = [*lookup, *{(question, answer, answer) for question, _, answer in lookup}]
+    known = spark.createDataFrame(rows, "question string, spelling string, answer string").groupBy(
+        "question", F.lower(strip_ws("spelling")).alias("spelling")).agg(F.min("answer").alias("answer"))
+    out = responses(spark, base, "response_id", *RECODED).withColumns({q: strip_to_null(q) for q in RECODED})
+    for q in RECODED:
+        answers = known.filter(F.col("question") == q).select(
+            F.col("spelling").alias(f"{q}_spelling"), F.col("answer").alias(f"{q}_answer"))
+        out = out.join(F.broadcast(answers), F.lower(q) == F.col(f"{q}_spelling"), "left")
+    unmatched = F.array_compact(F.array(*[
+        F.when(F.col(q).isNotNull() & F.col(f"{q}_answer").isNull(), q) for q in RECODED]))
+    return out.select("response_id", *[F.coalesce(f"{q}_answer", q).alias(q) for q in RECODED],
+                      unmatched.alias("unmatched"))
+
+
+def drop_gappy_columns(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Save the members table without the columns that have missing values, and report
+    which columns stayed.  Nothing is saved when every column has gaps, as a table needs
+    a column.  ``out`` is a new folder under the shared folder unless given."""
+    members = _fitness(spark, base)
+    report = [(r["column_name"], r["missing"], r["missing"] == 0) for r in cleaning.null_report(members).collect()]
+    kept = [name for name, _, complete in report if complete]
+    if kept:
+        members.select(*kept).write.parquet(out or fresh_dir(spark, "complete-columns"))
+    return spark.createDataFrame(report, "column_name string, missing bigint, kept boolean")
+
+
+DROP_GAPPY_COLUMNS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, count(*) FILTER ({gap}) AS missing, count(*) FILTER ({gap}) = 0 AS kept "
+    "FROM fitness_members" for c, gap in [
+        *[(c, f"{c} IS NULL") for c in ("member_id", "Product", "Age", "Gender", "Education", "MaritalStatus",
+                                        "Usage", "Fitness")],
+        *[(c, f"{c} IS NULL OR isnan({c})") for c in ("Income", "Miles")]])

@@ -10,9 +10,14 @@ function of the rows.
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.operators.maintenance import committed_versions
+from quarry.plans.common import distinct_on
 from quarry.session import fresh_dir
 from quarry.sources.catalog import read_table
 
@@ -131,3 +136,44 @@ UNION ALL SELECT 'purchases', (SELECT count(*) FROM purchases), (SELECT count(*)
 UNION ALL SELECT 'purchase_lines', (SELECT count(*) FROM purchase_lines), (SELECT count(*) FROM l2),
        (SELECT count(*) FROM purchase_lines) - (SELECT count(*) FROM l2)
 """
+
+
+_CLOCK = "%Y%m%dT%H%M%S%f"
+
+
+def purchases_incremental_load(spark: SparkSession, base: str, since: dt.datetime | None = None,
+                               now: dt.datetime = dt.datetime(2026, 1, 1), out: str | None = None) -> DataFrame:
+    """The orders that arrived after ``since`` and up to ``now``, each once and stamped
+    with ``now``, appended to the orders stored under ``out``.
+
+    Each run adds a folder named by its clock, so without ``since`` a run goes on from
+    the latest clock there, and the first one loads everything.  Orders of the range that
+    an earlier run stored are not stored again, so a run may be repeated; only stored
+    rows of that range are read for it."""
+    out = out or fresh_dir(spark, "orders")
+    runs = committed_versions(spark, out, "orders")
+    if since is None and runs:
+        since = dt.datetime.strptime(runs[-1].rsplit("/", 1)[1].split("-")[0], _CLOCK)
+
+    def clock(moment: dt.datetime) -> Column:
+        return F.lit(str(moment)).cast("timestamp_ntz")
+
+    arrived = F.col("loaded_at") <= clock(now)
+    if since is not None:
+        arrived &= F.col("loaded_at") > clock(since)
+    batch = distinct_on(read_table(spark, base, "purchases").filter(arrived), "order_id").withColumns({
+        "load_datetime": clock(now), "load_date": F.lit(now.date()), "load_time": F.lit(f"{now:%H:%M:%S}"),
+        "load_unix": F.lit((now - dt.datetime(1970, 1, 1)) // dt.timedelta(seconds=1)).cast("bigint")})
+    fresh = batch
+    if runs:
+        stored = spark.read.schema(batch.schema).parquet(*[f"{r}/orders" for r in runs]).filter(arrived)
+        fresh = batch.join(stored.select("order_id"), "order_id", "left_anti")
+    fresh.write.parquet(f"{out}/{now.strftime(_CLOCK)}-{uuid.uuid4().hex[:8]}/orders")
+    return batch
+
+
+PURCHASES_INCREMENTAL_LOAD_SQL = """
+SELECT DISTINCT *, TIMESTAMP '2026-01-01 00:00:00' AS load_datetime, DATE '2026-01-01' AS load_date,
+       '00:00:00' AS load_time, 1767225600 AS load_unix
+FROM purchases WHERE loaded_at <= TIMESTAMP '2026-01-01 00:00:00'
+"""

@@ -2,15 +2,19 @@
 
 A workbook is a zip of XML parts; the standard library is enough to read one
 sheet's cells.  The first row of the sheet holds the headers; the other rows
-are cast to the declared schema (a value that does not fit becomes NULL).
+are cast to the declared schema (a value that does not fit becomes NULL).  Numbers
+are kept as written, so long ids and cents stay exact.  A date cell holds the number
+of days since the end of 1899.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import io
 import re
 import zipfile
 import xml.etree.ElementTree as ET
+from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +24,8 @@ from pyspark.sql import types as T
 _NS = {"m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",
        "r": "http://schemas.openxmlformats.org/officeDocument/2006/relationships",
        "p": "http://schemas.openxmlformats.org/package/2006/relationships"}
+# Day 0 of date cells, right from 1 March 1900 on.
+DAY_ZERO = dt.datetime(1899, 12, 30)
 _REF = re.compile(r"([A-Z]+)(\d+)")
 
 
@@ -77,27 +83,39 @@ def sheet_rows(data: bytes, sheet=1) -> list[list]:
             elif kind == "b" and v is not None:
                 values[idx] = v.text == "1"
             elif v is not None and v.text is not None:
-                values[idx] = v.text if kind == "str" else float(v.text)
+                values[idx] = v.text if kind in ("str", "d", "e") else Decimal(v.text)
         width = max(values) + 1 if values else 0
         rows.append([values.get(i) for i in range(width)])
     return rows
 
 
+def _moment(value) -> dt.datetime:
+    if isinstance(value, Decimal):
+        return DAY_ZERO + dt.timedelta(seconds=round(value * 86400))
+    return dt.datetime.fromisoformat(value)
+
+
 def _convert(value, dtype: T.DataType):
     if value is None or value == "":
         return None
     try:
         if isinstance(dtype, (T.IntegerType, T.LongType, T.ShortType)):
-            f = float(value)
-            return int(f) if f == int(f) else None
+            number = Decimal(value)
+            return int(number) if number == int(number) else None
+        if isinstance(dtype, T.DecimalType):
+            return Decimal(value).quantize(Decimal(1).scaleb(-dtype.scale), ROUND_HALF_UP)
         if isinstance(dtype, (T.DoubleType, T.FloatType)):
             return float(value)
+        if isinstance(dtype, T.DateType):
+            return _moment(value).date()
+        if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
+            return _moment(value)
         if isinstance(dtype, T.BooleanType):
             return value if isinstance(value, bool) else str(value).lower() in ("true", "1", "yes")
-        if isinstance(value, float) and value == int(value):
+        if isinstance(value, Decimal) and value == int(value):
             return str(int(value))
         return str(value)
-    except (TypeError, ValueError):
+    except (TypeError, ValueError, OverflowError, InvalidOperation):
         return None
 
 
