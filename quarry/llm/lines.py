@@ -135,11 +135,15 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
                 [batch.column(0).take(pa.array(row[found])), pa.array([_digest(flat[i]) for i in found], pa.binary())],
                 names=["id", "line"])
 
-    suspected = written(pairs.mapInArrow(suspects, f"id {id_type}, line binary"), "repeated-lines")
-    per_doc = suspected.distinct()
-    repeated = (per_doc.groupBy("line").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"))
-                .filter(F.col("n") >= min_docs).select("line", "keeper"))
-    drops = (suspected.join(repeated, "line").filter(~F.col("id").eqNullSafe(F.col("keeper")))
+    # A line that most documents hold is matched in slices of its documents; it has a
+    # keeper row only for slices that occur, so there are never more than occurrences.
+    slices = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    suspected = written(pairs.mapInArrow(suspects, f"id {id_type}, line binary"), "repeated-lines").withColumn(
+        "slice", F.pmod(F.xxhash64("id"), F.lit(slices)).cast("int"))
+    repeated = (suspected.distinct().groupBy("line")
+                .agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("keeper"), F.collect_set("slice").alias("held"))
+                .filter(F.col("n") >= min_docs).select("line", "keeper", F.explode("held").alias("slice")))
+    drops = (suspected.join(repeated, ["line", "slice"]).filter(~F.col("id").eqNullSafe(F.col("keeper")))
              .groupBy("id").agg(F.collect_set("line").alias("lines")))
 
     @F.arrow_udf("struct<text: string, n_lines: bigint, n_dropped: bigint>")
