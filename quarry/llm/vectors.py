@@ -1,16 +1,17 @@
 """Near-duplicate embeddings by spherical k-means cells.
 
 Centroids are fitted on a bounded, repeatable sample and every vector is assigned to
-its nearest one.  A vector also visits the cells whose border it lies close to, so
-that partners on the other side are met.  Inside a cell, blocks of vectors are
+its nearest one.  A vector also visits every cell whose border is near enough for a
+partner to lie behind it, so no link is missed.  Inside a cell, blocks of vectors are
 compared by matrix products, and each vector counts its links in its own cell only.
+Where vectors spread evenly in many directions, most visit most cells, and the work
+grows with the square of their number.
 """
 
 from __future__ import annotations
 
 import hashlib
 import math
-from statistics import NormalDist
 
 import numpy as np
 import pyarrow as pa
@@ -24,6 +25,7 @@ SAMPLE_ROWS = 16_384
 CELL_ROWS = 8_192
 MAX_CELLS = 1_024
 BLOCK_ROWS = 4_096
+ROUNDING = 1e-7
 
 
 def spherical_kmeans(rows: np.ndarray, cells: int, rounds: int = 12) -> np.ndarray:
@@ -44,7 +46,7 @@ def cells_of(rows: np.ndarray, centres: np.ndarray, margin: float) -> tuple[np.n
     near = rows @ centres.T
     home = near.argmax(axis=1)
     apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
-    return home, near.max(axis=1)[:, None] - near <= margin * apart
+    return home, near.max(axis=1)[:, None] - near <= margin * apart + ROUNDING
 
 
 def _compare(group: pa.Table, similarity: float) -> pa.Table:
@@ -70,7 +72,7 @@ def _compare(group: pa.Table, similarity: float) -> pa.Table:
 
 
 def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding", similarity: float = 0.9,
-                 recall: float = 0.999, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+                 sample_rows: int = SAMPLE_ROWS) -> DataFrame:
     """Link vectors whose cosine, in double precision, is at least ``similarity``.
     One row per vector: ``id``; ``n_links``, the other vectors linked with it, copies
     included; ``group_id``, the least id that links lead to.
@@ -78,9 +80,7 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     Vectors that are null, empty or zero, or that hold a null, NaN or infinity, link
     with nothing.  A shorter vector counts as filled up with zeros.  Rows that share
     an id count as separate vectors.  ``sample_rows`` bounds the vectors that the
-    centroids are fitted on.  ``recall`` sets how far from a border a vector still
-    visits the next cell: the chance to meet a partner of just that similarity that
-    differs in a random direction.
+    centroids are fitted on.
     """
     id_type = vectors.schema[id_col].dataType.simpleString()
     given = vectors.select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
@@ -109,8 +109,8 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
     sample = classes.select("unit").orderBy(F.xxhash64("key")).limit(sample_rows).collect()
     rows = np.frombuffer(b"".join(r["unit"] for r in sample)).reshape(len(sample), -1) if sample else np.zeros((1, 1))
     centres = spherical_kmeans(rows, min(MAX_CELLS, len(rows), math.ceil(max(n, 1) / CELL_ROWS)))
-    spread = math.sqrt(1 - similarity ** 2)
-    margin = min(spread, NormalDist().inv_cdf(recall) * spread / math.sqrt(max(width, 1)))
+    # The sine of the widest angle between partners: none reaches further over a border.
+    margin = math.sqrt(1 - min(1, max(0, similarity)) ** 2)
     shared = vectors.sparkSession.sparkContext.broadcast(centres)
 
     def place(batches):
@@ -119,19 +119,22 @@ def near_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "
                 unit = np.frombuffer(b"".join(batch.column(2).to_pylist())).reshape(batch.num_rows, -1)
                 home, visits = cells_of(unit, shared.value, margin)
                 row, cell = np.nonzero(visits)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(cell, pa.int32()), pa.array(home[row] == cell), *[c.take(pa.array(row)) for c in batch.columns]],
-                    names=["cell", "home", "key", "copies", "unit"])
+                cells = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(visits.sum(axis=1))), pa.int32()), pa.array(cell, pa.int32()))
+                yield pa.RecordBatch.from_arrays([pa.array(home, pa.int32()), cells, *batch.columns],
+                                                 names=["home", "cells", "key", "copies", "unit"])
 
     placed = written(classes.select("key", "copies", "unit").mapInArrow(
-        place, "cell int, home boolean, key binary, copies bigint, unit binary"), "cells")
+        place, "home int, cells array<int>, key binary, copies bigint, unit binary"), "cells")
     # At most MAX_CELLS rows.
-    sizes = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("parts"))
-    own = F.pmod(F.xxhash64("key"), F.col("parts")).cast("int")
-    every = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
-    dealt = placed.join(F.broadcast(sizes), "cell").withColumn("own", own)
-    as_rows = dealt.filter("home").select("cell", F.col("own").alias("x"), every.alias("y"), F.lit(True).alias("is_row"), "key", "copies", "unit")
-    as_cols = dealt.select("cell", every.alias("x"), F.col("own").alias("y"), F.lit(False).alias("is_row"), "key", "copies", "unit")
+    sizes = placed.select("home", F.explode("cells").alias("cell")).groupBy("cell").agg(
+        F.ceil(F.count_if(F.col("home") == F.col("cell")) / BLOCK_ROWS).cast("int").alias("row_parts"),
+        F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("col_parts")).filter("row_parts > 0")
+    own = lambda parts: F.pmod(F.xxhash64("key"), F.col(parts)).cast("int")
+    every = lambda parts: F.explode(F.sequence(F.lit(0), F.col(parts) - 1))
+    as_rows = placed.withColumn("cell", F.col("home")).join(F.broadcast(sizes), "cell").select(
+        "cell", own("row_parts").alias("x"), every("col_parts").alias("y"), F.lit(True).alias("is_row"), "key", "copies", "unit")
+    as_cols = placed.withColumn("cell", F.explode("cells")).join(F.broadcast(sizes), "cell").select(
+        "cell", every("row_parts").alias("x"), own("col_parts").alias("y"), F.lit(False).alias("is_row"), "key", "copies", "unit")
     compared = written(as_rows.union(as_cols).groupBy("cell", "x", "y").applyInArrow(
         lambda group: _compare(group, similarity), "a binary, b binary, n_links bigint"), "compared")
     return ready.join(judge(classes, compared), "key", "left").select(

@@ -31,17 +31,23 @@ def made_up_rows(rng):
     return list(enumerate([list(map(float, r)) for r in rows] + odd))
 
 
-@pytest.mark.parametrize("cell_rows,block_rows,missed", [(8_192, 4_096, 0), (8_192, 150, 0), (100, 4_096, 0.01)])
-def test_matches_all_pairs(spark, monkeypatch, cell_rows, block_rows, missed):
+@pytest.mark.parametrize("cell_rows,block_rows", [(8_192, 4_096), (8_192, 150), (100, 4_096), (100, 60)])
+def test_matches_all_pairs(spark, monkeypatch, cell_rows, block_rows):
     monkeypatch.setattr(vectors, "CELL_ROWS", cell_rows)
     monkeypatch.setattr(vectors, "BLOCK_ROWS", block_rows)
     rows = made_up_rows(np.random.default_rng(2))
     df = spark.createDataFrame([(i, v, "x") for i, v in rows], "vec_id long, embedding array<double>, cell string")
-    got, want = sorted(map(tuple, vectors.near_vectors(df).collect())), plain(rows)
-    if not missed:
-        assert got == want
-    links, all_links = sum(r[1] for r in got), sum(r[1] for r in want)
-    assert all(g[1] <= w[1] for g, w in zip(got, want)) and links >= (1 - missed) * all_links
+    assert sorted(map(tuple, vectors.near_vectors(df).collect())) == plain(rows)
+
+
+def test_partners_that_differ_in_few_directions_meet_across_cells(spark, monkeypatch):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 100)
+    rng = np.random.default_rng(3)
+    flat = np.zeros((800, 32))
+    flat[:, :3] = rng.normal(size=(800, 3))
+    rows = list(enumerate(flat.tolist()))
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert sorted(map(tuple, vectors.near_vectors(df).collect())) == plain(rows)
 
 
 def test_empty_table(spark):
