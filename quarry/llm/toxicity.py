@@ -4,12 +4,14 @@ A disguised word is taken as a clean one sent through a noisy channel that swaps
 letters for look-alikes, puts characters between them or repeats them.  The lattice of
 letters that could have been meant is decoded by Viterbi search under a character
 language model counted over the whole corpus.  The restored words are then scored by
-how often labelled documents with words that start alike are toxic.
+how often labelled documents with words that start alike, or that hold the same letters
+anywhere, are toxic; so a word also counts inside a longer one or without spaces around.
 """
 
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -29,13 +31,20 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 SWAP, DROP, SKIP, REPEAT = -1.0, -0.5, -12.0, -2.0
 LONGEST = 40
 SYMBOLS = 28
-FEATURES = 1 << 20
+FEATURES = 1 << 22
 PREFIXES = (4, 5, 6, 8)
+# Lengths of the letter groups looked for at every place; the short ones only in scripts
+# that put no spaces between words.
+INSIDE, INSIDE_UNSPACED = (4, 5, 6), (2, 3)
+UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 PRIOR = 10.0
+# Words whose letters are looked up at once.
+TOGETHER = 1 << 14
 SAMPLE_ROWS = 50_000
 EDGES = ".,;:*%&#\"'()[]{}<>?!$/\\-_=~`|+"
 SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
-DISGUISED = re.compile(r"[^\W\d_].*[\W\d_]|[\W\d_].*[^\W\d_]", re.S)
+LETTERS = re.compile(r"[^\W\d_]+")
+RUN = re.compile(r"(.)\1{3,}", re.S)
 
 
 def symbols(text: str) -> np.ndarray:
@@ -72,29 +81,35 @@ def character_model(docs: DataFrame, text_col: str = "text") -> np.ndarray:
 def restore(word: str, model: list) -> str:
     """The likeliest clean word behind ``word`` (in lower case).
 
-    States are the last two symbols sent; each keeps its best score and letters.
+    States are the last two symbols sent; each keeps its best score and its letters, as
+    a chain from the last to the first.  Of a longer run of one character three count.
     """
-    states = {(0, 0): (0.0, "")}
+    states = {(0, 0): (0.0, None)}
     last = ""
-    for c in word:
+    for c in RUN.sub(r"\1\1\1", word):
         sent = [(c, 0.0)] if c.isalpha() else [(x, SWAP) for x in LOOKALIKES.get(c, "")]
         dropped = REPEAT if c == last else None if c.isalpha() else SKIP if c in LOOKALIKES else DROP
-        after: dict[tuple[int, int], tuple[float, str]] = {}
+        after: dict[tuple[int, int], tuple[float, tuple | None]] = {}
         for (a, b), (score, letters) in states.items():
-            options = [((b, s := _symbol(x)), score + cost + model[a][b][s], letters + x) for x, cost in sent]
+            options = [((b, s := _symbol(x)), score + cost + model[a][b][s], (letters, x)) for x, cost in sent]
             if dropped is not None:
                 options.append(((a, b), score + dropped, letters))
             for state, total, text in options:
                 if state not in after or total > after[state][0]:
                     after[state] = total, text
         states, last = after, c
-    return max((score + model[a][b][0], letters) for (a, b), (score, letters) in states.items())[1]
+    chain = max(((score + model[a][b][0], letters) for (a, b), (score, letters) in states.items()), key=lambda end: end[0])[1]
+    found = []
+    while chain:
+        chain, letter = chain
+        found.append(letter)
+    return "".join(reversed(found))
 
 
 @dataclass
 class ToxicityModel:
     """``language``: the character model. ``toxic``, ``seen``: labelled documents by
-    hashed word start. ``base``: the toxic share. ``curve``: maps evidence to odds."""
+    hashed letter group. ``base``: the toxic share. ``curve``: maps evidence to odds."""
 
     language: list
     toxic: np.ndarray
@@ -102,34 +117,77 @@ class ToxicityModel:
     base: float = 0.5
     curve: tuple[float, float] = (0.0, 1.0)
 
-    def evidence(self, words: list[set[str]], labels: list[int | None] | None = None) -> list[float]:
+    def evidence(self, texts: list[str], labels: list[int | None] | None = None) -> list[float]:
         """For each text, the log-odds of its most toxic word.  With the labels of
         documents that were counted, each is judged as if it had not been."""
-        names, at = word_features(words, self.language)
+        words = [distinct_words(t) for t in texts]
+        names = list(set().union(*words))
+        clean, features = word_features(names, self.language)
         best = {}
         for label in {*(labels or [None])}:
-            share = (self.toxic[at] - (label or 0) + PRIOR * self.base) / (self.seen[at] - (label is not None) + PRIOR)
-            best[label] = dict(zip(names, share.max(axis=1, initial=0).tolist()))
+            share = lambda hashes: np.minimum(*(
+                (self.toxic[at] - (label or 0) + PRIOR * self.base) / (self.seen[at] - (label is not None) + PRIOR) for at in buckets(hashes)))
+            top = [np.zeros(0)]
+            for i in range(0, len(clean), TOGETHER):
+                codes = lines(clean[i:i + TOGETHER])
+                inner = np.zeros(codes.size)
+                for place, hashes in letter_groups(codes):
+                    inner[place] = np.maximum(inner[place], share(hashes))
+                starts = np.append(0, np.flatnonzero(codes == 10)[:-1] + 1)
+                top.append(np.maximum(np.maximum.reduceat(inner, starts), share(features[i:i + TOGETHER]).max(axis=1)))
+            best[label] = dict(zip(names, np.concatenate(top).tolist()))
         top = [max(map(best[label].__getitem__, own), default=0) for own, label in zip(words, labels or [None] * len(words))]
         top = np.clip(top, self.base, 1 - 1e-6)
         return np.log(top / (1 - top)).tolist()
 
     def scores(self, texts: list[str]) -> list[float]:
         constant, slope = self.curve
-        evidence = np.array(self.evidence([distinct_words(t) for t in texts]))
+        evidence = np.array(self.evidence(texts))
         return (1 / (1 + np.exp(-np.clip(constant + slope * evidence, -30, 30)))).tolist()
 
 
 def distinct_words(text: str) -> set[str]:
-    """The words of a text in lower case, and those written with spaces inside."""
+    """The words of a text in lower case, the runs of letters in them, and the words
+    written with spaces inside."""
     text = text.lower()
-    return {*text.split(), *("".join(m[0].split()) for m in SPACED.finditer(text))}
-
-
-def word_features(words: list[set[str]], language: list) -> tuple[list[str], np.ndarray]:
-    """All distinct words, and for each the hashes of its starts and of the whole of it,
-    once disguises are removed."""
-    names = list(set().union(*words))
+    words = {*text.split()}
+    return {*words, *LETTERS.findall(" ".join([w for w in words if not w.isalpha()])), *("".join(m[0].split()) for m in SPACED.finditer(text))}
+
+
+def buckets(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Two places where each hash is counted: a rare word may share one of them with a
+    toxic word, but hardly both."""
+    return tuple(((hashes >> np.uint64(shift)) & np.uint64(FEATURES - 1)).astype(np.int64) for shift in (0, 40))
+
+
+def lines(words: list[str]) -> np.ndarray:
+    """The characters of the words as numbers, with a line feed after each word."""
+    return np.frombuffer("\n".join([*words, ""]).encode("utf-32-le", "replace"), np.uint32)
+
+
+def letter_groups(codes: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Places in ``lines`` where a group of letters starts, and the hashes of the groups;
+    one pair for each length."""
+    unspaced = np.zeros(codes.size, bool)
+    if codes.max(initial=0) >= UNSPACED[0][0]:
+        for first, last in UNSPACED:
+            unspaced |= (codes >= first) & (codes <= last)
+    lengths = {*INSIDE, *(INSIDE_UNSPACED if unspaced.any() else ())}
+    within = codes != 10
+    inside, group = within, np.ones(codes.size, np.uint64)
+    for n in range(1, min(INSIDE[-1], codes.size) + 1):
+        if n > 1:
+            group, inside = group[:-1], inside[:-1] & within[n - 1:]
+        group = (group + codes[n - 1:]) * np.uint64(0x9E3779B97F4A7C15)
+        group ^= group >> np.uint64(29)
+        if n in lengths:
+            place = np.flatnonzero(inside if n in INSIDE else inside & unspaced[:inside.size])
+            yield place, group[place]
+
+
+def word_features(names: list[str], language: list) -> tuple[list[str], np.ndarray]:
+    """What each word reads once disguises are removed, and the hashes of the starts and
+    of the whole of that."""
     front = EDGES.translate(str.maketrans("", "", "".join(LOOKALIKES)))
     clean = [w.rstrip(EDGES).lstrip(front) for w in names]
     # One code per character, to find letters that come three times in a row.
@@ -137,7 +195,7 @@ def word_features(words: list[set[str]], language: list) -> tuple[list[str], np.
     thrice = np.flatnonzero((codes[2:] == codes[:-2]) & (codes[1:-1] == codes[:-2])) if codes.size > 2 else []
     odd = {*np.searchsorted(np.flatnonzero(codes == 10), thrice).tolist()}
     for i, word in enumerate(clean):
-        if (i in odd or not word.isalpha()) and len(word) <= LONGEST and (i in odd or DISGUISED.search(word)):
+        if len(word) <= LONGEST and (i in odd or not word.isalpha() and LETTERS.search(word)):
             clean[i] = restore(word, language)
     whole = np.fromiter(map(xxhash.xxh3_64_intdigest, clean), np.uint64, len(clean))
     letters = np.array(clean or [""], f"U{PREFIXES[-1]}").view(np.uint32).reshape(-1, PREFIXES[-1])[:len(clean)]
@@ -147,7 +205,7 @@ def word_features(words: list[set[str]], language: list) -> tuple[list[str], np.
         start ^= start >> np.uint64(29)
         if n in PREFIXES:  # a shorter word has no such start
             out.append(np.where(letters[:, n - 1] > 0, start, whole))
-    return names, (np.stack(out, axis=1) & np.uint64(FEATURES - 1)).astype(np.int64)
+    return clean, np.stack(out, axis=1)
 
 
 def fit_curve(x: np.ndarray, y: np.ndarray, penalty: float = 0.01) -> tuple[float, ...]:
@@ -183,10 +241,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
         for batch in batches:
             texts, labels = (c.to_pylist() for c in batch.columns)
             words = [distinct_words(t or "") for t in texts]
-            names, features = word_features(words, letters.value)
+            names = list(set().union(*words))
+            clean, features = word_features(names, letters.value)
             row = {w: i for i, w in enumerate(names)}
             for own, label in zip(words, labels):
-                total[label, np.unique(features[[row[w] for w in own]])] += 1
+                rows = [row[w] for w in own]
+                groups = [hashes for _, hashes in letter_groups(lines([clean[i] for i in rows]))]
+                # What comes twice in a document is counted once.
+                total[label, np.concatenate(buckets(np.concatenate([features[rows].ravel(), *groups])))] += 1
                 n[label] += 1
         at = np.flatnonzero(total.any(axis=0))
         yield pa.RecordBatch.from_arrays([pa.array([*at, -1], pa.int32()), pa.array([*total[0, at], n[0]], pa.int64()),
@@ -203,7 +265,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     def judge(batches):
         for batch in batches:
             texts, labels = (c.to_pylist() for c in batch.columns)
-            found = counted.value.evidence([distinct_words(t or "") for t in texts], labels)
+            found = counted.value.evidence([t or "" for t in texts], labels)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], names=["evidence", "label"])
 
     rows = np.array([tuple(r) for r in known.mapInArrow(judge, "evidence double, label int").collect()], float).reshape(-1, 2)

@@ -46,6 +46,7 @@ def test_toxicity_sees_through_disguises(spark):
         rows.append((i, " ".join(words)))
         labels.append((i, int(toxic)))
     hidden = ["bl0ckhe@d", "d i m w i t", "n.u.m.s.k.u.l.l", "DIMWIIIIT", "b l o c k h e a d"]
+    hidden += ["ring/dimwit", "y o u d i m w i t", "thedimwiting"]
     rows += [(2_000 + i, f"the {w} ring") for i, w in enumerate(hidden)] + [(3_000 + i, t) for i, t in enumerate(ODD)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, Score string").repartition(3)
     known = spark.createDataFrame([*labels, (3, None), (4, 7), labels[0]], "doc_id long, toxic int")
@@ -58,6 +59,17 @@ def test_toxicity_sees_through_disguises(spark):
     assert all(0 <= r["score"] <= 1 for r in untaught)
 
 
+def test_toxic_words_in_text_without_spaces(spark):
+    rng = random.Random(5)
+    signs = [chr(0x4E00 + i) for i in range(300)]
+    rows = [(i, "".join(rng.choices(signs[2:], k=30)), i % 5 == 0) for i in range(600)]  # made up, as is the bad word
+    rows = [(i, t[:i % 29] + signs[0] + signs[1] + t[i % 29:] if bad else t, int(bad)) for i, t, bad in rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = fit_toxicity(docs.select("doc_id", "text"), docs.filter("doc_id % 4 > 0").select("doc_id", "toxic"))
+    got = with_toxicity(docs, model).filter("doc_id % 4 = 0").collect()
+    assert all((r["score"] >= 0.3) == bool(r["toxic"]) for r in got)
+
+
 def best_split(word, pieces):
     """Every segmentation tried, by plain recursion."""
     if not word:
