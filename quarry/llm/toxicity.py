@@ -29,7 +29,6 @@ LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7":
 # Costs of a swapped letter, a separator, a look-alike that stands for nothing and a
 # repeated character.
 SWAP, DROP, SKIP, REPEAT = -1.0, -0.5, -12.0, -2.0
-LONGEST = 40
 SYMBOLS = 28
 FEATURES = 1 << 22
 PREFIXES = (4, 5, 6, 8)
@@ -195,7 +194,7 @@ def word_features(names: list[str], language: list) -> tuple[list[str], np.ndarr
     thrice = np.flatnonzero((codes[2:] == codes[:-2]) & (codes[1:-1] == codes[:-2])) if codes.size > 2 else []
     odd = {*np.searchsorted(np.flatnonzero(codes == 10), thrice).tolist()}
     for i, word in enumerate(clean):
-        if len(word) <= LONGEST and (i in odd or not word.isalpha() and LETTERS.search(word)):
+        if i in odd or not word.isalpha() and LETTERS.search(word):
             clean[i] = restore(word, language)
     whole = np.fromiter(map(xxhash.xxh3_64_intdigest, clean), np.uint64, len(clean))
     letters = np.array(clean or [""], f"U{PREFIXES[-1]}").view(np.uint32).reshape(-1, PREFIXES[-1])[:len(clean)]
