@@ -40,9 +40,10 @@ def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document as often as the mix takes it: not at all, once or twice."""
-    mixed = mix(docs).filter(F.col("copies") > 0)
-    return mixed.withColumn("copies", F.explode(F.sequence(F.lit(1), F.col("copies")))).select(docs.columns)
+    """Each document as often as the mix takes it: not at all, once or twice; sorted so
+    that the sources alternate in proportion to their targets."""
+    mixed = mix(docs).withColumn("finish", F.explode("finish"))
+    return mixed.orderBy("finish", "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -65,7 +65,7 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a mix with source weights 3, 1, 2 in turn takes from each document."""
     docs = read_table(spark, base, "documents", "doc_id", "source", "text")
     sized = written(docs.select("doc_id", "source", word_count(F.col("text")).alias("size")), "sizes")
-    return mix(sized, size=F.col("size")).select("doc_id", "source", "size", "source_size", "target", "copies", "taken")
+    return mix(sized, size=F.col("size")).select("doc_id", "source", "size", "source_size", "target", "copies", "taken", "finish")
 
 
 def token_counts(spark: SparkSession, base: str, vocabulary: str | None = None) -> DataFrame:

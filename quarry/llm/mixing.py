@@ -57,8 +57,9 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
     Adds ``size`` (words of ``text``, or the column given), ``source_size``, ``target``,
     ``copies`` (0 to ``repeats``) and ``taken`` (``copies`` times ``size``); input columns of
     these names are replaced.  Whole documents are taken: one that reaches over its
-    source's target counts if at least half of it lies before.  Null is a source of its
-    own.  Reruns agree; rows with the same id and size may stand in for each other.
+    source's target counts if at least half of it lies before.  ``finish`` has the virtual
+    finish time of each copy taken; in their order the sources are mixed evenly.  Null is
+    a source of its own.  Reruns agree; rows with the same id and size may stand in for each other.
     """
     source, words = free_name(docs, "mix_source"), free_name(docs, "mix_size")
     order, stretch = free_name(docs, "mix_order"), free_name(docs, "mix_stretch")
@@ -81,6 +82,10 @@ def mix(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float =
               .join(starts, F.struct(F.col(source).alias("source"), F.col(stretch).alias("part")) == F.col(names["at"])))
     middle = F.col(names["start"]) + F.col(run) - F.col(words) / 2
     copies = sum((F.when(middle + i * F.col(names["source_size"]) <= F.col(names["target"]), 1).otherwise(0) for i in range(repeats)), F.lit(0))
+    # A source without words has no target; its documents come first.
+    finish = [F.coalesce(F.try_divide((F.col(names["start"]) + F.col(run) + i * F.col(names["source_size"])).cast("double"), F.col(names["target"])), F.lit(0.0))
+              for i in range(repeats)]
     out = with_results(placed, {"size": F.col(words), "source_size": F.col(names["source_size"]), "target": F.col(names["target"]),
-                                "copies": copies.cast("int"), "taken": (copies * F.col(words)).cast("long")})
+                                "copies": copies.cast("int"), "taken": (copies * F.col(words)).cast("long"),
+                                "finish": F.slice(F.array(*finish), F.lit(1), copies.cast("int"))})
     return out.drop(source, words, order, stretch, run, *names.values())

@@ -44,6 +44,17 @@ def test_targets_and_taken_words(spark):
     assert all(abs(taken[s] - want[s]) <= 30 for s in sizes)
 
 
+def test_sources_alternate_in_the_order_of_finish_times(spark):
+    from corpus_pipeline import mix_sources
+
+    docs = spark.createDataFrame([(i, "w " * 5, "abc"[i // 400]) for i in range(1_200)], "doc_id long, text string, source string")
+    got = [r["source"] for r in mix_sources(spark, docs, "").collect()]
+    whole = collections.Counter(got)
+    for at in range(0, len(got) - 200, 200):
+        part = collections.Counter(got[at:at + 200])
+        assert all(abs(part[s] - 200 * whole[s] / len(got)) <= 4 for s in whole)
+
+
 def test_empty_tables_and_texts(spark):
     assert mix(spark.createDataFrame([], "doc_id long, text string, source string")).collect() == []
     got = mix(spark.createDataFrame([(1, None, None), (2, "", "a")], "doc_id long, text string, source string")).collect()
