@@ -97,11 +97,13 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     """Learn from the rows of ``docs`` that have a language and a text.
 
     At most about ``sample_rows`` documents, the same number of each language where
-    there are enough, go to the driver as sparse counts; document frequencies come
-    from all rows.
+    there are enough, go to the driver as sparse counts, equal texts of a language once;
+    document frequencies come from all rows.
     """
     rows = docs.select(F.col(lang_col).alias("lang"), F.col(text_col).cast("string").alias("text")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
+    texts = rows.groupBy("lang", F.xxhash64("text").alias("hash")).agg(F.count(F.lit(1)).alias("copies"))
+    found = texts.groupBy("lang").agg(F.count(F.lit(1)).alias("texts"), F.sum("copies").alias("rows")).collect()
+    sizes, n_rows = {r["lang"]: r["texts"] for r in found}, sum(r["rows"] for r in found)
     names = sorted(sizes)
     if not names:
         return LanguageModel([], np.zeros((FEATURES, 1)))
@@ -118,7 +120,7 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         at = np.flatnonzero(found)
         yield pa.RecordBatch.from_arrays([pa.array(at, pa.int32()), pa.array(found[at])], names=["feature", "n"])
 
-    idf = np.full(FEATURES, np.log(1 + sum(sizes.values())) + 1)
+    idf = np.full(FEATURES, np.log(1 + n_rows) + 1)
     for feature, n in rows.select("text").mapInArrow(frequencies, "feature int, n bigint").groupBy("feature").agg(F.sum("n")).collect():
         idf[feature] -= np.log(1 + n)
 
@@ -132,7 +134,7 @@ def fit_language(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
         return pa.StructArray.from_arrays([pa.array(at, pa.binary()), pa.array(n, pa.binary())], names=["at", "n"])
 
     draw = F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / (1 << 30)
-    sample = rows.filter(draw < share[F.col("lang")]).withColumn("counts", counts("text")).select("lang", "counts.*").collect()
+    sample = rows.filter(draw < share[F.col("lang")]).distinct().withColumn("counts", counts("text")).select("lang", "counts.*").collect()
     sample = [s for s in sample if s["at"]]
     sample = [sample[i] for i in np.random.default_rng(0).permutation(len(sample))]
     data = [(at := np.frombuffer(s["at"], np.uint16).astype(np.int64), 100 * np.frombuffer(s["n"], np.float32) * idf[at]) for s in sample]

@@ -34,6 +34,16 @@ def test_language(spark):
     assert {r["lang_pred"] for r in with_language(docs, nothing).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_the_language_sample(spark, monkeypatch):
+    from quarry.llm import language
+
+    learnt = []
+    monkeypatch.setattr(language, "ftrl", lambda docs, classes, n: learnt.extend(docs) or language.np.zeros((language.FEATURES, n)))
+    rows = [(f"{a}{b} text", "aa") for a in "abcdefgh" for b in "abcde"] + [("the same", "aa")] * 3_000
+    fit_language(spark.createDataFrame(rows, "text string, lang string"), sample_rows=100)
+    assert len(learnt) == 41 - 41 // 5
+
+
 def test_toxicity_sees_through_disguises(spark):
     rng = random.Random(2)
     common = [sentences(rng, ["the", "on", "ing", "re", "ion", "st"], 1) for _ in range(300)]
