@@ -6,17 +6,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.bpe import Bpe, vocabulary_path
+from quarry.llm.divergence import source_divergence
 from quarry.llm.language import fit_language, fold, with_language
 from quarry.llm.lines import drop_repeated_lines
 from quarry.llm.mixing import mix, word_count
 from quarry.llm.ngrams import near_duplicates
+from quarry.llm.resampling import draw_like
 from quarry.llm.secrets import scan_secrets
 from quarry.llm.tables import written
 from quarry.llm.tokencounts import token_count
 from quarry.llm.toxicity import fit_toxicity, with_toxicity
+from quarry.llm.urls import UrlRule, judge_urls
 from quarry.llm.vectors import near_vectors
 from quarry.sources.catalog import read_table
 
+# Sites that the crawl takes or leaves, whatever their addresses look like.
+SITE_RULES = (UrlRule("block", "net/"), UrlRule("allow", "example.net/en/"), UrlRule("block", "example.com/de/"), UrlRule("allow", "org/fr/"))
+
 
 def line_dedup(spark: SparkSession, base: str) -> DataFrame:
     """Documents without the lines that five or more of them share: line counts
@@ -93,3 +99,22 @@ def document_languages(spark: SparkSession, base: str) -> DataFrame:
     held_out = fold(F.col("doc_id"), 3) == 1
     found = with_language(docs, fit_language(docs.filter(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def page_verdicts(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each crawled page may be used, by its address: by the longest site rule
+    that fits, else by the patterns of unwanted sites."""
+    pages = read_table(spark, base, "pages", "page_id", "url")
+    return judge_urls(pages, SITE_RULES).select("page_id", "host", "path", "rule", "verdict", "pattern")
+
+
+def source_audit(spark: SparkSession, base: str) -> DataFrame:
+    """How far the sources of each language are from each other, and the ten terms that
+    set each source apart most."""
+    return source_divergence(read_table(spark, base, "documents", "text", "lang", "source"))
+
+
+def benchmark_like_sample(spark: SparkSession, base: str) -> DataFrame:
+    """A quarter of the documents, drawn so that their words look like the benchmark's."""
+    drawn = draw_like(read_table(spark, base, "documents", "doc_id", "text"), read_table(spark, base, "benchmark", "text"))
+    return drawn.select(F.col("id").alias("doc_id"), "n_features", "weight", "score", "rank", "n_words")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -63,3 +64,17 @@ def batches_of(rows: Iterator[tuple], schema: pa.Schema, size: int = 20_000) ->
 def _batch(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays(
         [pa.array(c, f.type) for c, f in zip(zip(*rows), schema, strict=True)], schema=schema)
+
+
+def slices(batches: Iterator[pa.RecordBatch], column: int = 0, size: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """Cut record batches so that the texts of ``column`` take about ``size`` bytes each
+    time; a longer text comes alone.  What a task holds then doesn't depend on how
+    many rows Spark packs together."""
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + size, "right")))
+            yield batch.slice(at, to - at)
+            at = to
