@@ -9,13 +9,16 @@ Everything runs as DataFrame functions; values leave the scan only as hashes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.tables import written
 
 # Kinds of spans in the order in which spans with one start are listed.
 KINDS = ("assign", "access", "hex", "reuse")
+REUSE = KINDS.index("reuse")
 VALUE = r"[A-Za-z0-9+/_.=-]"
 ASSIGN = rf"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?({VALUE}+)"""
 # A run shorter than the least length holds no match that starts later, so the length
@@ -24,10 +27,33 @@ ASSIGN = rf"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?
 ACCESS = r"(AKIA[A-Z0-9]{14,})"
 HEX = r"([0-9a-f]{16,})"
 ASSIGNED_CHARS = 12
+# Array elements that are summed in one go.
+STRETCH = 256
 # A whole run of value characters with a digit in it.
 ALONE = rf"(?<!{VALUE})((?=[A-Za-z+/_.=-]*+[0-9]){VALUE}{{{ASSIGNED_CHARS},}}+)"
 
 
+def bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value worked out once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
+def running_sums(lengths: Column) -> Column:
+    """The sums of the first one, two, three ... elements of an array.
+
+    An array is copied whenever an element is added, so sums grow in short stretches,
+    which are joined at the end: a text may hold very many matches.
+    """
+    grown = lambda sums, x: F.array_append(sums, F.element_at(sums, -1) + x)
+    zero = F.array(F.lit(0))
+    stretches = F.transform(F.sequence(F.lit(1), F.greatest(F.size(lengths), F.lit(1)), F.lit(STRETCH)),
+                            lambda i: F.aggregate(F.slice(lengths, i, F.lit(STRETCH)), zero, grown))
+    return bound(stretches, lambda parts: bound(
+        F.aggregate(parts, zero, lambda sums, part: grown(sums, F.element_at(part, -1))),
+        lambda starts: F.flatten(F.transform(parts, lambda part, i: F.transform(
+            F.slice(part, 2, STRETCH), lambda x: x + F.element_at(starts, i + 1))))))
+
+
 def spans(text: Column, pattern: str, kind: int, min_chars: int = 0) -> Column:
     """Matches of ``pattern`` from left to right, as an array of start, kind, end (in
     code points, end exclusive) and the hash of the first group.
@@ -36,20 +62,17 @@ def spans(text: Column, pattern: str, kind: int, min_chars: int = 0) -> Column:
     however many matches it has.  Matches with a shorter group are left out.
     """
     regex = F.lit(pattern)
-    pieces = F.arrays_zip(F.split(text, pattern, -1).alias("gap"), F.regexp_extract_all(text, regex, F.lit(0)).alias("match"),
-                          F.regexp_extract_all(text, regex, F.lit(1)).alias("value"))
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,hash:binary>>")
+    matches, values = (F.regexp_extract_all(text, regex, F.lit(group)) for group in (0, 1))
 
-    def step(state: Column, piece: Column) -> Column:
-        start = state["at"] + F.length(piece["gap"])
-        end = start + F.coalesce(F.length(piece["match"]), F.lit(0))
-        span = F.struct(start.alias("start"), F.lit(kind).alias("kind"), end.alias("end"),
-                        F.unhex(F.md5(F.rtrim(piece["value"], F.lit(".")))).alias("hash"))
-        keep = F.coalesce(F.length(piece["value"]) >= max(1, min_chars), F.lit(False))
-        return F.struct(end.alias("at"), F.when(keep, F.array_append(state["found"], span)).otherwise(state["found"]).alias("found"))
+    def placed(pieces: Column) -> Column:
+        ends = bound(F.transform(pieces, lambda p: F.length(p["gap"]) + F.coalesce(F.length(p["match"]), F.lit(0))), running_sums)
+        whole = F.filter(F.arrays_zip(ends.alias("end"), pieces.alias("piece")), lambda s: F.length(s["piece"]["value"]) >= max(1, min_chars))
+        return F.transform(whole, lambda s: F.struct(
+            (s["end"] - F.length(s["piece"]["match"])).alias("start"), F.lit(kind).alias("kind"), s["end"].alias("end"),
+            F.unhex(F.md5(F.rtrim(s["piece"]["value"], F.lit(".")))).alias("hash")))
 
-    found = F.aggregate(pieces, F.struct(F.lit(0).alias("at"), none.alias("found")), step, lambda s: s["found"])
-    return F.when(text.rlike(pattern), found).otherwise(none)
+    found = bound(F.arrays_zip(F.split(text, pattern, -1).alias("gap"), matches.alias("match"), values.alias("value")), placed)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast("array<struct<start:int,kind:int,end:int,hash:binary>>"))
 
 
 def listed(found: Column) -> Column:
@@ -78,18 +101,22 @@ def scan_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     scanned = written(given.select(
         "id", "owner", "repository", F.xxhash64("id", "owner", "text").alias("row"),
         F.concat(spans(F.col("text"), ASSIGN, 0, ASSIGNED_CHARS), spans(F.col("text"), ACCESS, 1), spans(F.col("text"), HEX, 2)).alias("base"),
-        spans(F.col("text"), ALONE, 3).alias("alone")), "secrets")
+        spans(F.col("text"), ALONE, REUSE).alias("alone")), "secrets")
 
-    held = scanned.select("owner", "repository", F.explode(F.array_distinct(F.transform("base", lambda s: s["hash"]))).alias("hash"))
+    held = scanned.select("owner", "repository", F.explode("base.hash").alias("hash"))
     # Counted by value and owner first, so a value that is everywhere shrinks before it meets.
     by_owner = held.distinct().groupBy("hash", "owner").agg(F.count(F.lit(1)).alias("n"))
     values = written(by_owner.groupBy("hash").agg(
         F.count(F.lit(1)).alias("owners"), F.sum("n").alias("repositories"), F.min("owner").alias("owner")), "values")
 
-    base = scanned.select("row", "owner", F.explode("base").alias("span"), F.lit(True).alias("is_base"))
-    alone = scanned.select("row", "owner", "base", F.explode("alone").alias("span")).filter(
-        ~F.exists("base", lambda b: (b["start"] < F.col("span.end")) & (F.col("span.start") < b["end"])))
-    spotted = written(base.union(alone.select("row", "owner", "span", F.lit(False))).withColumn("hash", F.col("span.hash")), "spotted")
+    # A value stands alone if no pattern span reaches into it from the left or the right.
+    is_base = F.col("kind") < REUSE
+    left, right = (Window.partitionBy("row").orderBy(*o).rowsBetween(Window.unboundedPreceding, 0) for o in (["start", "kind"], [F.desc("start"), "kind"]))
+    spotted = scanned.select("row", "owner", F.inline(F.concat("base", "alone"))).withColumns({
+        "reached": F.max(F.when(is_base, F.col("end"))).over(left), "reaches": F.min(F.when(is_base, F.col("start"))).over(right)})
+    overlaps = (F.coalesce("reached", F.lit(0)) > F.col("start")) | (F.col("reaches") < F.col("end"))
+    spotted = written(spotted.filter(is_base | ~F.coalesce(overlaps, F.lit(False))).select(
+        "row", "owner", "hash", is_base.alias("is_base"), F.struct("start", "kind", "end", "hash").alias("span")), "spotted")
     known = spotted.join(values.withColumnRenamed("owner", "only"), "hash")
     live = (F.col("owners") == 1) & (F.col("only") == F.col("owner"))
     judged = known.groupBy("row").agg(
