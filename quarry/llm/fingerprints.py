@@ -16,6 +16,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Levels of phrases; those of the last are about as long as a sentence.  One more would
+# hold paragraphs, of which any edit changes most.
 LEVELS = 4
 SKETCH = 32
 # A phrase of each level covers about three times as much text as one below.

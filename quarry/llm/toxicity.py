@@ -11,8 +11,9 @@ anywhere, are toxic; so a word also counts inside a longer one or without spaces
 from __future__ import annotations
 
 import re
+import unicodedata
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.language import _letters
-from quarry.llm.tables import free_name, with_results
+from quarry.llm.tables import free_name, slices, with_results
 
 # Letters that a character may stand for.
 LOOKALIKES = {"0": "o", "1": "il", "3": "e", "4": "a", "5": "s", "6": "g", "7": "t", "8": "b", "9": "g",
@@ -39,9 +40,14 @@ UNSPACED = ((0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x2E80, 0x9FF
 PRIOR = 10.0
 # Words whose letters are looked up at once.
 TOGETHER = 1 << 14
+# Words whose shares a task remembers, and bytes of text that it judges at once.
+KNOWN_WORDS = 200_000
+PART = 1 << 21
 SAMPLE_ROWS = 50_000
 EDGES = ".,;:*%&#\"'()[]{}<>?!$/\\-_=~`|+"
-SPACED = re.compile(r"(?<!\S)\S(?:[ \t]\S){3,}(?!\S)")
+# A word cut into pieces of one or two characters.
+SPACED = re.compile(r"(?<!\S)\S{1,2}(?:\s{1,3}\S{1,2}){2,}(?!\S)")
+MARKS = re.compile("[\u0300-\u036f]+")
 LETTERS = re.compile(r"[^\W\d_]+")
 RUN = re.compile(r"(.)\1{3,}", re.S)
 
@@ -108,34 +114,51 @@ def restore(word: str, model: list) -> str:
 @dataclass
 class ToxicityModel:
     """``language``: the character model. ``toxic``, ``seen``: labelled documents by
-    hashed letter group. ``base``: the toxic share. ``curve``: maps evidence to odds."""
+    hashed letter group. ``base``: the toxic share. ``curve``: maps evidence to odds.
+    ``known``: the shares of words that were judged before."""
 
     language: list
     toxic: np.ndarray
     seen: np.ndarray
     base: float = 0.5
     curve: tuple[float, float] = (0.0, 1.0)
+    known: dict[str, float] = field(default_factory=dict)
+
+    def shares(self, words: list[str], labels: tuple[int | None, ...] = (None,)) -> list[list[float]]:
+        """The toxic share of the most toxic letter group of each word.  For a label
+        instead of None, as if one document with that label had not been counted."""
+        clean, features = word_features(words, self.language)
+        top: list[list[float]] = [[] for _ in labels]
+        for i in range(0, len(clean), TOGETHER):
+            codes = lines(clean[i:i + TOGETHER])
+            starts = np.append(0, np.flatnonzero(codes == 10)[:-1] + 1)
+            groups = list(letter_groups(codes))
+            for label, out in zip(labels, top):
+                share = lambda hashes: np.minimum(*(
+                    (self.toxic[at] - (label or 0) + PRIOR * self.base) / (self.seen[at] - (label is not None) + PRIOR) for at in buckets(hashes)))
+                inner = np.zeros(codes.size)
+                for place, hashes in groups:
+                    inner[place] = np.maximum(inner[place], share(hashes))
+                out += np.maximum(np.maximum.reduceat(inner, starts), share(features[i:i + TOGETHER]).max(axis=1)).tolist()
+        return top
 
-    def evidence(self, texts: list[str], labels: list[int | None] | None = None) -> list[float]:
+    def evidence(self, texts: list[str], labels: list[int] | None = None) -> list[float]:
         """For each text, the log-odds of its most toxic word.  With the labels of
         documents that were counted, each is judged as if it had not been."""
         words = [distinct_words(t) for t in texts]
-        names = list(set().union(*words))
-        clean, features = word_features(names, self.language)
-        best = {}
-        for label in {*(labels or [None])}:
-            share = lambda hashes: np.minimum(*(
-                (self.toxic[at] - (label or 0) + PRIOR * self.base) / (self.seen[at] - (label is not None) + PRIOR) for at in buckets(hashes)))
-            top = [np.zeros(0)]
-            for i in range(0, len(clean), TOGETHER):
-                codes = lines(clean[i:i + TOGETHER])
-                inner = np.zeros(codes.size)
-                for place, hashes in letter_groups(codes):
-                    inner[place] = np.maximum(inner[place], share(hashes))
-                starts = np.append(0, np.flatnonzero(codes == 10)[:-1] + 1)
-                top.append(np.maximum(np.maximum.reduceat(inner, starts), share(features[i:i + TOGETHER]).max(axis=1)))
-            best[label] = dict(zip(names, np.concatenate(top).tolist()))
-        top = [max(map(best[label].__getitem__, own), default=0) for own, label in zip(words, labels or [None] * len(words))]
+        names = set().union(*words)
+        if labels:
+            kinds = tuple({*labels})
+            known = {kind: dict(zip(names, found)) for kind, found in zip(kinds, self.shares([*names], kinds))}
+            tables = [known[label] for label in labels]
+        else:
+            # Texts come a few at a time and share most of their words.
+            if len(self.known) > KNOWN_WORDS:
+                self.known.clear()
+            new = [w for w in names if w not in self.known]
+            self.known.update(zip(new, self.shares(new)[0]))
+            tables = [self.known] * len(texts)
+        top = np.array([max(map(table.__getitem__, own), default=0) for table, own in zip(tables, words)])
         top = np.clip(top, self.base, 1 - 1e-6)
         return np.log(top / (1 - top)).tolist()
 
@@ -145,11 +168,14 @@ class ToxicityModel:
         return (1 / (1 + np.exp(-np.clip(constant + slope * evidence, -30, 30)))).tolist()
 
 
-def distinct_words(text: str) -> set[str]:
+def distinct_words(text: str, accents_off: bool = True) -> set[str]:
     """The words of a text in lower case, the runs of letters in them, and the words
-    written with spaces inside."""
+    written with spaces inside; with ``accents_off`` also the words without accents."""
     text = text.lower()
     words = {*text.split()}
+    if accents_off and not text.isascii():
+        text = MARKS.sub("", unicodedata.normalize("NFKD", text))
+        words.update(text.split())
     return {*words, *LETTERS.findall(" ".join([w for w in words if not w.isalpha()])), *("".join(m[0].split()) for m in SPACED.finditer(text))}
 
 
@@ -189,10 +215,11 @@ def word_features(names: list[str], language: list) -> tuple[list[str], np.ndarr
     of the whole of that."""
     front = EDGES.translate(str.maketrans("", "", "".join(LOOKALIKES)))
     clean = [w.rstrip(EDGES).lstrip(front) for w in names]
-    # One code per character, to find letters that come three times in a row.
+    # Words where a letter comes three times in a row, or three letters come twice each.
     codes = np.frombuffer("\n".join(clean).encode("utf-32-le", "replace"), np.uint32)
-    thrice = np.flatnonzero((codes[2:] == codes[:-2]) & (codes[1:-1] == codes[:-2])) if codes.size > 2 else []
-    odd = {*np.searchsorted(np.flatnonzero(codes == 10), thrice).tolist()}
+    twice = np.append(codes[1:] == codes[:-1], np.zeros(5, bool))
+    stretched = np.flatnonzero((twice[:-4] & twice[1:-3]) | (twice[:-4] & twice[2:-2] & twice[4:]))
+    odd = {*np.searchsorted(np.flatnonzero(codes == 10), stretched).tolist()}
     for i, word in enumerate(clean):
         if i in odd or not word.isalpha() and LETTERS.search(word):
             clean[i] = restore(word, language)
@@ -235,11 +262,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     letters = sc.broadcast(language)
 
     def count(batches):
-        total = np.zeros((2, FEATURES), np.int64)
-        n = np.zeros(2, np.int64)
-        for batch in batches:
+        total = np.zeros((2, FEATURES), np.int32)
+        n = np.zeros(2, np.int32)
+        for batch in slices(batches, 0, PART):
             texts, labels = (c.to_pylist() for c in batch.columns)
-            words = [distinct_words(t or "") for t in texts]
+            words = [distinct_words(t or "", accents_off=False) for t in texts]
             names = list(set().union(*words))
             clean, features = word_features(names, letters.value)
             row = {w: i for i, w in enumerate(names)}
@@ -250,8 +277,8 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
                 total[label, np.concatenate(buckets(np.concatenate([features[rows].ravel(), *groups])))] += 1
                 n[label] += 1
         at = np.flatnonzero(total.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array([*at, -1], pa.int32()), pa.array([*total[0, at], n[0]], pa.int64()),
-                                          pa.array([*total[1, at], n[1]], pa.int64())], names=["feature", "clean", "toxic"])
+        columns = [np.append(at, -1).astype(np.int32), *(np.append(t[at], k).astype(np.int64) for t, k in zip(total, n))]
+        yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names=["feature", "clean", "toxic"])
 
     found = known.mapInArrow(count, "feature int, clean bigint, toxic bigint").groupBy("feature").agg(F.sum("clean"), F.sum("toxic")).toArrow()
     at, clean, toxic = (c.to_numpy() for c in found.columns)  # at most FEATURES + 1 rows
@@ -262,7 +289,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", tex
     counted = sc.broadcast(model)
 
     def judge(batches):
-        for batch in batches:
+        for batch in slices(batches, 0, PART):
             texts, labels = (c.to_pylist() for c in batch.columns)
             found = counted.value.evidence([t or "" for t in texts], labels)
             yield pa.RecordBatch.from_arrays([pa.array(found, pa.float64()), batch.column(1)], names=["evidence", "label"])
@@ -280,7 +307,8 @@ def with_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text")
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
-        return pa.array(shared.value.scores([t or "" for t in texts.to_pylist()]), pa.float64())
+        rows = pa.RecordBatch.from_arrays([texts], names=["text"])
+        return pa.array([x for part in slices([rows], 0, PART) for x in shared.value.scores([t or "" for t in part.column(0).to_pylist()])], pa.float64())
 
     name = free_name(docs, "toxicity")
     return with_results(docs.withColumn(name, score(F.col(text_col).cast("string"))), {"score": F.col(name)}).drop(name)

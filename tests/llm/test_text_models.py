@@ -57,6 +57,7 @@ def test_toxicity_sees_through_disguises(spark):
         labels.append((i, int(toxic)))
     hidden = ["bl0ckhe@d", "d i m w i t", "n.u.m.s.k.u.l.l", "DIMWIIIIT", "b l o c k h e a d"]
     hidden += ["ring/dimwit", "y o u d i m w i t", "thedimwiting", "d" + "i" * 60 + "mwit", "d" + "." * 60 + "imwit", "-".join("numskull" * 9)]
+    hidden += ["ddiimmwwiitt", "d  i  m  w  i  t", "d\ni\nm\nw\ni\nt", "di mw it", "dímwít", "d1mwít"]
     rows += [(2_000 + i, f"the {w} ring") for i, w in enumerate(hidden)] + [(3_000 + i, t) for i, t in enumerate(ODD)]
     docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, Score string").repartition(3)
     known = spark.createDataFrame([*labels, (3, None), (4, 7), labels[0]], "doc_id long, toxic int")
