@@ -14,7 +14,7 @@ Both are computed in decimal arithmetic so that halves round exactly.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.ml import evaluation as ev
@@ -337,21 +337,27 @@ FULL_ROUNDS = 1.0
 _PREPARED: dict = {}
 
 
+def _version(table: DataFrame) -> tuple:
+    """What tells a table from its earlier or later states: rows and the sum of their hashes."""
+    return tuple(table.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*table.columns).cast("decimal(20,0)"))).first())
+
+
 def _prepared(spark: SparkSession, base: str, seed: int = 42) -> mdl.ChurnData:
-    """The split and fitted preparation of one dataset, written once per session."""
-    key = (id(spark), base, seed)
+    """The split and fitted preparation of one dataset, written once per session as
+    long as its rows don't change."""
+    raw = read_table(spark, base, "subscribers")
+    key = (id(spark), base, seed, _version(raw))
     if key not in _PREPARED:
-        _PREPARED[key] = mdl.prepare(read_table(spark, base, "subscribers"), seed=seed,
-                                     work_dir=fresh_dir(spark, "churn-split"))
+        _PREPARED[key] = mdl.prepare(raw, seed=seed, work_dir=fresh_dir(spark, "churn-split"))
     return _PREPARED[key]
 
 
 def _run(spark: SparkSession, base: str, seed: int = 42, rounds: float = FULL_ROUNDS) -> dict:
     """Fitted preparation and models for one dataset, kept for this session so
     the training, bundle and scoring jobs share one fit."""
-    key = (id(spark), base, seed, rounds)
+    cd = _prepared(spark, base, seed)
+    key = (id(cd), rounds)
     if key not in _RUNS:
-        cd = _prepared(spark, base, seed)
         results, fitted = mdl.train_and_compare(cd, mdl.model_specs(rounds=rounds))
         _RUNS[key] = {"cd": cd, "results": results, "fitted": fitted}
     return _RUNS[key]
@@ -432,22 +438,25 @@ def churn_random_search(spark: SparkSession, base: str, n_iter: int = 20, seed:
             for s, a in zip(settings, aucs)]
     ranked = sorted(range(len(rows)), key=lambda i: (-rows[i][4], rows[i][0]))
     out = [(*rows[i], r + 1) for r, i in enumerate(ranked)]
-    cd.cache["forest"] = search.refit(ready, settings[ranked[0]])
-    cd.cache["forest"].save(target or fresh_dir(spark, "churn-forest"))
+    cd.cache["forest"] = target or fresh_dir(spark, "churn-forest")
+    search.refit(ready, settings[ranked[0]], cd.cache["forest"])
     return spark.createDataFrame(out, "n_estimators int, max_depth int, min_samples_split int, "
                                       "min_samples_leaf int, mean_cv_auc double, rank int")
 
 
-def churn_feature_importance(spark: SparkSession, base: str, top: int = 15) -> DataFrame:
-    """The most important features of the tuned forest."""
+def churn_feature_importance(spark: SparkSession, base: str, top: int = 15, forest: str | None = None) -> DataFrame:
+    """The most important features of the tuned forest, which is read from the folder
+    ``forest`` or searched for first."""
     cd = _prepared(spark, base)
-    if "forest" not in cd.cache:
-        churn_random_search(spark, base)
-    imp = cd.cache["forest"].featureImportances.toArray()
-    names = cd.names
-    order = sorted(range(len(names)), key=lambda i: (-imp[i], i))[:top]
-    rows = [(r + 1, names[i], float(imp[i])) for r, i in enumerate(order)]
-    return spark.createDataFrame(rows, "rank int, feature string, importance double")
+    if not forest:
+        if "forest" not in cd.cache:
+            churn_random_search(spark, base)
+        forest = cd.cache["forest"]
+    names = spark.createDataFrame(list(enumerate(cd.names)), "feature int, name string")
+    known = names.join(search.forest_importances(spark, forest), "feature", "left").fillna(0.0, "importance")
+    best = known.orderBy(F.desc("importance"), "feature").limit(top)
+    place = F.row_number().over(Window.orderBy(F.desc("importance"), "feature"))
+    return best.select(place.alias("rank"), F.col("name").alias("feature"), "importance")
 
 
 def churn_scoring_stream(spark: SparkSession, base: str, bundle: str | None = None,
