@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quarry.functions.distributions import t_ppf
-from quarry.operators.ordering import running_total
+from quarry.operators.ordering import cumulative
 from quarry.operators.stats import quantile_columns
+from quarry.session import stored
 
 _SQRT_2PI = math.sqrt(2.0 * math.pi)
 
@@ -109,9 +110,9 @@ def ecdf(df: DataFrame, col: str, by: str | None = None) -> DataFrame:
     """Share of a group's values at or below each distinct value."""
     d = _clean(df, [col])
     group = F.col(by).cast("string") if by else F.lit(None).cast("string")
-    counts = (d.select(group.alias("group"), F.col(col).cast("double").alias("value"))
-              .groupBy("group", "value").agg(F.count(F.lit(1)).alias("c")))
-    cum = running_total(counts, "c", "value", by=["group"], name="n_le")
+    counts = stored(d.select(group.alias("group"), F.col(col).cast("double").alias("value"))
+                    .groupBy("group", "value").agg(F.count(F.lit(1)).alias("c")), "value-counts")
+    cum = cumulative(counts, "c", "value", by=["group"], name="n_le")
     sizes = counts.groupBy("group").agg(F.sum("c").alias("__n"))
     return cum.join(sizes, "group").select(
         "group", "value", F.col("n_le").cast("bigint").alias("n_le"),

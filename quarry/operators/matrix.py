@@ -7,6 +7,8 @@ index followed by a grouped sum, so each step is an ordinary shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -49,3 +51,25 @@ def multiply(a: DataFrame, b: DataFrame) -> DataFrame:
 
 def shape(a: DataFrame) -> DataFrame:
     return a.agg(F.max("i").alias("rows"), F.max("j").alias("cols"))
+
+
+def reshape(df: DataFrame, pos_col: str, shape: dict[str, int]) -> DataFrame:
+    """Replace a 1-based position by 1-based coordinates in an array of any number of
+    dimensions.  ``shape`` gives their names and lengths; the first varies fastest, as in
+    R.  Positions beyond the array are left out."""
+    at, step = {}, 1
+    for axis, length in shape.items():
+        at[axis] = (F.pmod(F.floor((F.col(pos_col) - 1) / step), F.lit(length)) + 1).cast("int")
+        step *= length
+    return df.filter(F.col(pos_col).between(1, step)).select(*[c.alias(a) for a, c in at.items()], *[c for c in df.columns if c != pos_col])
+
+
+def dense_slice(cells: DataFrame, ranges: dict[str, tuple[int, int]], absent: dict) -> DataFrame:
+    """The part of an array inside inclusive ``ranges`` of its coordinates, with every
+    cell; those without a row take the values in ``absent``."""
+    inside = reduce(lambda a, b: a & b, [F.col(axis).between(*r) for axis, r in ranges.items()])
+    grid = cells.sparkSession.range(1).select()
+    for axis, (low, high) in ranges.items():
+        steps = F.sequence(F.lit(low), F.lit(high)) if low <= high else F.array().cast("array<int>")
+        grid = grid.select("*", F.explode(steps).alias(axis))
+    return grid.join(cells.filter(inside), [*ranges], "left").fillna(absent)

@@ -21,7 +21,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.session import stored
+
 _SAMPLE_PER_RANGE = 40
+_COMPILED_BOUNDS = 64
 
 
 def _spec(order) -> list[tuple[str, bool, bool]]:
@@ -82,7 +85,7 @@ def _bounds(keyed: DataFrame, ranges: int, seed: int) -> list[tuple]:
     cap = ranges * _SAMPLE_PER_RANGE
     fraction = min(1.0, 1.5 * cap / total)
     # About 1.5 * cap rows, drawn from every partition alike.
-    rows = keyed.select("__key").sample(fraction=fraction, seed=seed).orderBy("__key").collect()
+    rows = keyed.select("__key").sample(fraction=fraction, seed=seed).repartition(1).sortWithinPartitions("__key").collect()
     if not rows:
         return []
     step = len(rows) / ranges
@@ -105,12 +108,23 @@ def _literal_structs(bounds: list[tuple], key_type: T.StructType) -> list[Column
 def range_of(keyed: DataFrame, bounds: list[tuple]) -> Column:
     """Index of the range holding ``__key``: the number of bounds at or below it.
 
-    A two-level search (about the square root of the bound count in each step)
-    keeps the per-row cost small for thousands of ranges.
+    Up to ``_COMPILED_BOUNDS`` bounds are searched by nested conditions, which Spark
+    compiles.  More would make too much code, so they are searched as arrays in two
+    steps of about the square root of their number.
     """
     if not bounds:
         return F.lit(0)
     key_type = keyed.schema["__key"].dataType
+    if len(bounds) <= _COMPILED_BOUNDS:
+        limits = _literal_structs(bounds, key_type)
+
+        def search(low: int, high: int) -> Column:
+            if low == high:
+                return F.lit(low)
+            middle = (low + high) // 2
+            return F.when(F.col("__key") < limits[middle], search(low, middle)).otherwise(search(middle + 1, high))
+
+        return search(0, len(bounds))
     group = max(1, int(math.ceil(math.sqrt(len(bounds)))))
     chunks = [bounds[i:i + group] for i in range(0, len(bounds), group)]
     coarse = F.array(*_literal_structs([c[0] for c in chunks], key_type))
@@ -149,45 +163,54 @@ def with_position(df: DataFrame, order, name: str = "position", ranges: int | No
     return out
 
 
+def cumulative(per_key: DataFrame, value, order_col: str, by: list[str] | None = None,
+               name="running_total", ranges: int | None = None) -> DataFrame:
+    """Add the sum of ``value`` over this and the lower keys of the group to a table with
+    one row per group ``by`` and ``order_col``.  ``value`` and ``name`` may be lists.
+
+    Each range of keys is summed on its own.  As groups lie one after the other in the
+    order, only the last group of a range can go on in the next one, so the totals that
+    are carried over take one row per range.  ``per_key`` is read several times; pass a
+    table that was written, not a long computation.
+    """
+    by = list(by or [])
+    values, names = ([v] if isinstance(v, str) else list(v) for v in (value, name))
+    keyed = with_ranges(per_key, [*by, order_col], ranges)
+    within = Window.partitionBy("__range", *by).orderBy("__key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    local = keyed.withColumns({f"__l{i}": F.sum(v).over(within) for i, v in enumerate(values)})
+
+    groups = [F.col(c).alias(f"__g{i}") for i, c in enumerate(by)]
+    sums = keyed.groupBy("__range", *groups).agg(F.max("__key").alias("__k"), *[F.sum(v).alias(f"__t{i}") for i, v in enumerate(values)])
+    fields = [*[f"__g{i}" for i in range(len(by))], *[f"__t{i}" for i in range(len(values))]]
+    last = sums.groupBy("__range").agg(F.max_by(F.struct(*fields), "__k").alias("__last")).select("__range", "__last.*")
+    so_far = Window.partitionBy(*fields[:len(by)]).orderBy("__range").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    carried = last.select(F.lead("__range").over(Window.orderBy("__range")).alias("__r"), *fields[:len(by)],
+                          *[F.sum(f"__t{i}").over(so_far).alias(f"__o{i}") for i in range(len(values))])
+
+    same = [F.col("__range") == F.col("__r")] + [F.col(c).eqNullSafe(F.col(f"__g{i}")) for i, c in enumerate(by)]
+    joined = local.join(F.broadcast(carried.filter("__r IS NOT NULL")), same, "left")
+    totals = {n: F.when(F.col(f"__o{i}").isNotNull() | F.col(f"__l{i}").isNotNull(),
+                        F.coalesce(f"__o{i}", F.lit(0)) + F.coalesce(f"__l{i}", F.lit(0))) for i, n in enumerate(names)}
+    return joined.select(*per_key.columns, *[t.alias(n) for n, t in totals.items()])
+
+
 def running_total(df: DataFrame, value, order_col: str, by: list[str] | None = None,
                   name="running_total", ranges: int | None = None) -> DataFrame:
     """Sum of ``value`` over rows with ``order_col`` at or below this row's, within
     groups ``by`` (NULL is a group); tied keys share one total (a RANGE frame).
     ``value`` and ``name`` may be lists, to run several totals in one pass.
 
-    Rows are first summed per (group, key) with a map-side partial aggregate, so
-    a hot key or group shrinks before any shuffle; the running sum then runs over
-    the distinct keys, range by range, and is joined back on (group, key).
+    Rows are first summed per (group, key) with a map-side partial aggregate, so a hot
+    key or group shrinks before any shuffle; the running sum is joined back on (group, key).
     """
     by = list(by or [])
     values = [value] if isinstance(value, str) else list(value)
     names = [name] if isinstance(name, str) else list(name)
+    keys = [f"__j{i}" for i in range(len(by) + 1)]
     sums = [f"__v{i}" for i in range(len(values))]
-    per_key = df.groupBy(*by, order_col).agg(*[F.sum(v).alias(s) for v, s in zip(values, sums)])
-    keyed = with_ranges(per_key, [*by, order_col], ranges)
-    w_local = (Window.partitionBy("__range", *by).orderBy("__key")
-               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = keyed.withColumns({f"__l{i}": F.sum(s).over(w_local) for i, s in enumerate(sums)})
-    renamed = {c: f"__g{i}" for i, c in enumerate(by)}
-    totals = (keyed.groupBy("__range", *by).agg(*[F.sum(s).alias(f"__t{i}") for i, s in enumerate(sums)])
-              .select(F.col("__range").alias("__r"), *[F.col(c).alias(a) for c, a in renamed.items()],
-                      *[f"__t{i}" for i in range(len(sums))]))
-    w_prev = (Window.partitionBy(*renamed.values()).orderBy("__r")
-              .rowsBetween(Window.unboundedPreceding, -1))
-    offsets = totals.select("__r", *renamed.values(),
-                            *[F.sum(f"__t{i}").over(w_prev).alias(f"__o{i}") for i in range(len(sums))])
-    join_cond = [F.col("__range") == F.col("__r")] + [
-        F.col(c).eqNullSafe(F.col(a)) for c, a in renamed.items()]
-    outs = []
-    for i, n in enumerate(names):
-        off, loc = F.col(f"__o{i}"), F.col(f"__l{i}")
-        outs.append(F.when(off.isNull() & loc.isNull(), F.lit(None)).otherwise(
-            F.coalesce(off, F.lit(0)) + F.coalesce(loc, F.lit(0))).alias(n))
-    key_names = {c: f"__j{i}" for i, c in enumerate([*by, order_col])}
-    cum = (local.join(offsets, join_cond, "left")
-           .select(*[F.col(c).alias(a) for c, a in key_names.items()], *outs))
-    cond = [F.col(c).eqNullSafe(F.col(a)) for c, a in key_names.items()]
-    return df.join(cum, cond, "left").drop(*key_names.values())
+    per_key = df.groupBy(*[F.col(c).alias(k) for c, k in zip([*by, order_col], keys)]).agg(*[F.sum(v).alias(s) for v, s in zip(values, sums)])
+    cum = cumulative(stored(per_key, "key-sums"), sums, keys[-1], keys[:-1], names, ranges).drop(*sums)
+    return df.join(cum, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip([*by, order_col], keys)], "left").drop(*keys)
 
 
 def neighbour_window(df: DataFrame, order, before: int, after: int, build,

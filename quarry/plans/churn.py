@@ -44,7 +44,7 @@ def scored_subscribers(spark: SparkSession, base: str) -> DataFrame:
     cents = F.round(monthly * 100).cast("long")
     b = F.when(monthly.isNull(), F.lit(0.5)).otherwise(F.least(F.lit(1000), F.floor((2 * cents + 12) / 24)) / 1000.0)
     return s.select("customerID", (F.col("Churn") == "Yes").cast("int").alias("label"),
-                    a.alias("score_a"), b.alias("score_b"))
+                    a.alias("score_a"), b.alias("score_b"), monthly.alias("monthly"))
 
 
 _SCORES_SQL = """

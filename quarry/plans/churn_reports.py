@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from quarry.plans.churn import scored_subscribers
 from quarry.plans.common import subscribers
 from quarry.sources.catalog import read_table
 
@@ -115,3 +116,39 @@ SELECT Contract, tenure, at_risk, churned,
        product(1 - churned / at_risk) OVER (PARTITION BY Contract ORDER BY tenure) AS survival
 FROM r
 """
+
+
+def churn_ab_test(spark: SparkSession, base: str, threshold: float = 0.5) -> DataFrame:
+    """Whether a new churn model (arm B) finds more churners than the current one (arm A).
+
+    The hash of its id puts each customer into one arm for good.  Each arm flags the
+    customers whose score reaches ``threshold``; ``z`` compares the shares of churners that
+    the arms catch, and beyond 1.96 either way the difference is significant."""
+    arm = F.when(F.md5("customerID") >= "8", "B").otherwise("A")
+    scored = scored_subscribers(spark, base).withColumn("arm", arm)
+    score = F.when(F.col("arm") == "A", F.col("score_a")).otherwise(F.coalesce(F.col("monthly") / 120, F.lit(0.5)))
+    flagged, churned = score >= threshold, F.col("label") == 1
+    counts = scored.groupBy("arm").agg(F.count(F.lit(1)).alias("customers"), F.count_if(churned).alias("churners"),
+                                       F.count_if(flagged).alias("flagged"), F.count_if(flagged & churned).alias("caught"))
+    arms = spark.createDataFrame([("A",), ("B",)], "arm string").join(counts, "arm", "left").fillna(0)
+    arms = arms.withColumns({"precision": F.try_divide("caught", "flagged"), "recall": F.try_divide("caught", "churners")})
+
+    both = Window.partitionBy()  # two rows
+    of = lambda name, column: F.max(F.when(F.col("arm") == name, F.col(column))).over(both)
+    share = F.try_divide(F.sum("caught").over(both), F.sum("churners").over(both))
+    spread = F.sqrt(share * (1 - share) * (F.try_divide(F.lit(1), of("A", "churners")) + F.try_divide(F.lit(1), of("B", "churners"))))
+    return arms.withColumn("z", F.try_divide(of("B", "recall") - of("A", "recall"), spread)).withColumn("significant", F.abs("z") > 1.96)
+
+
+CHURN_AB_TEST_SQL = """
+WITH s AS (SELECT DISTINCT ON (customerID) *, CASE WHEN left(md5(customerID), 1) >= '8' THEN 'B' ELSE 'A' END AS arm FROM subscribers),
+c AS (SELECT arm, Churn = 'Yes' AS churned, 0.5 <= CASE WHEN arm = 'B' THEN coalesce(CASE WHEN NOT isnan(MonthlyCharges) THEN MonthlyCharges END / 120, 0.5)
+        ELSE ((2 * (72000 + CASE WHEN Contract = 'Month-to-month' THEN 648000 ELSE 0 END
+               + CASE WHEN InternetService = 'Fiber optic' THEN 216000 ELSE 0 END + 7000 * (72 - tenure)) + 1440) // 2880) / 1000.0 END AS flag FROM s),
+n AS (SELECT a.arm, count(churned) AS customers, count(*) FILTER (churned) AS churners, count(*) FILTER (flag) AS flagged,
+             count(*) FILTER (flag AND churned) AS caught FROM (VALUES ('A'), ('B')) a(arm) LEFT JOIN c USING (arm) GROUP BY a.arm),
+r AS (SELECT *, caught / nullif(flagged, 0) AS precision, caught / nullif(churners, 0) AS recall, sum(caught) OVER () / nullif(sum(churners) OVER (), 0) AS p FROM n),
+z AS (SELECT * EXCLUDE (p), (max(recall) FILTER (arm = 'B') OVER () - max(recall) FILTER (arm = 'A') OVER ())
+        / nullif(sqrt(p * (1 - p) * sum(1 / nullif(churners, 0)) OVER ()), 0) AS z FROM r)
+SELECT *, abs(z) > 1.96 AS significant FROM z
+"""

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from quarry.functions.bins import cut_bins
 from quarry.functions.text import normalized_label
 from quarry.operators import maintenance as mt
-from quarry.operators.ordering import running_total
+from quarry.operators.ordering import cumulative, running_total
 from quarry.plans.common import DEFAULT_AS_OF
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, stored
 from quarry.sources.catalog import read_table
 
 _WS_SQL = "[\\t\\n\\x0B\\f\\r\\p{Z}]"
@@ -81,9 +81,9 @@ def salary_rank_and_band(spark: SparkSession, base: str) -> DataFrame:
     and a pay band.  The rank is one plus the count of higher salaries, found
     with a range-by-range running count over distinct salaries."""
     e = read_table(spark, base, "employees", "id", "name", "department", "salary")
-    counts = (e.filter(F.col("salary").isNotNull()).groupBy("salary").agg(F.count(F.lit(1)).alias("__n"))
-              .withColumn("__neg", -F.col("salary")))
-    cum = running_total(counts, "__n", "__neg", name="__le").select(
+    counts = stored(e.filter(F.col("salary").isNotNull()).groupBy("salary").agg(F.count(F.lit(1)).alias("__n"))
+                    .withColumn("__neg", -F.col("salary")), "salary-counts")
+    cum = cumulative(counts, "__n", "__neg", name="__le").select(
         "salary", (F.col("__le") - F.col("__n") + 1).alias("__rank"))
     non_null = e.agg(F.count("salary")).scalar()
     ranked = e.join(cum, "salary", "left")

@@ -14,7 +14,7 @@ from quarry.functions.text import strip_to_null, strip_ws
 from quarry.operators import charts, cleaning, profile
 from quarry.operators.stats import group_mode, quantile_columns
 from quarry.plans.common import receipts, responses
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, stored
 from quarry.sources.catalog import read_table
 
 FITNESS_NUMERIC = ["Age", "Education", "Usage", "Fitness", "Income", "Miles"]
@@ -287,15 +287,15 @@ SURVEY_CLEAN_SQL = "WITH s AS (SELECT DISTINCT * FROM survey_responses) SELECT r
 
 def survey_digest(spark: SparkSession, base: str) -> DataFrame:
     """For every answer to every question: responses, share, mean and exact
-    median rating, from one stacked table and one grouped aggregate."""
+    median rating, all from one count per question, answer and rating."""
     d = responses(spark, base, *SURVEY_QUESTIONS, "rating")
     long = d.select("rating", F.inline(F.array(*[
         F.struct(F.lit(q).alias("question"), strip_to_null(q).alias("answer")) for q in SURVEY_QUESTIONS])))
-    long = long.filter(F.col("answer").isNotNull())
-    counts = long.groupBy("question", "answer").agg(F.count(F.lit(1)).alias("responses"),
-                                                    F.avg("rating").alias("mean_rating"))
+    rated = stored(long.filter(F.col("answer").isNotNull()).groupBy("question", "answer", "rating").agg(F.count(F.lit(1)).alias("n")), "ratings")
+    known = F.sum(F.when(F.col("rating").isNotNull(), F.col("n")))
+    counts = rated.groupBy("question", "answer").agg(F.sum("n").alias("responses"), (F.sum(F.col("rating") * F.col("n")) / known).alias("mean_rating"))
     totals = counts.groupBy("question").agg(F.sum("responses").alias("__t"))
-    med = quantile_columns(long, "rating", {"median_rating": 0.5}, by=["question", "answer"]).drop("n")
+    med = quantile_columns(rated, "rating", {"median_rating": 0.5}, by=["question", "answer"], copies="n").drop("n")
     return (counts.join(totals, "question").join(med, ["question", "answer"], "left")
             .select("question", "answer", "responses", (F.col("responses") * 100.0 / F.col("__t")).alias("share_pct"),
                     "mean_rating", "median_rating"))
@@ -627,3 +627,27 @@ DROP_GAPPY_COLUMNS_SQL = " UNION ALL ".join(
         *[(c, f"{c} IS NULL") for c in ("member_id", "Product", "Age", "Gender", "Education", "MaritalStatus",
                                         "Usage", "Fitness")],
         *[(c, f"{c} IS NULL OR isnan({c})") for c in ("Income", "Miles")]])
+
+
+def busy_hours_cube(spark: SparkSession, base: str, months: tuple[int, int] = (1, 12), weekdays: tuple[int, int] = (1, 7),
+                    hours: tuple[int, int] = (0, 23)) -> DataFrame:
+    """Receipts and sales by month, weekday (1 is Monday) and hour, all years together:
+    the whole three-dimensional table or the slice inside the inclusive ranges."""
+    from quarry.operators import matrix
+
+    day, value = parse_day_first("sale_date"), F.col("price") * F.col("quantity")
+    sold = _sales(spark, base, "sale_date", "sale_time", "price", "quantity").select(
+        F.month(day).alias("month"), (F.weekday(day) + 1).alias("weekday"), parse_time_hour("sale_time").alias("hour"),
+        F.when(~F.isnan(value), value).alias("value")).filter("month IS NOT NULL AND hour IS NOT NULL")
+    cells = sold.groupBy("month", "weekday", "hour").agg(F.count(F.lit(1)).alias("receipts"), F.sum("value").alias("total_sale"))
+    return matrix.dense_slice(cells, {"month": months, "weekday": weekdays, "hour": hours}, {"receipts": 0, "total_sale": 0.0})
+
+
+BUSY_HOURS_CUBE_SQL = """
+WITH s AS (SELECT DISTINCT ON (receipt_id) *, try_strptime(sale_date, '%d-%m-%Y') AS d, try_strptime(sale_time, '%H:%M:%S') AS t FROM store_receipts),
+c AS (SELECT month(d) AS month, isodow(d) AS weekday, hour(t) AS hour, count(*) AS receipts,
+             sum(price * quantity) FILTER (NOT isnan(price * quantity)) AS total_sale
+      FROM s WHERE d IS NOT NULL AND t IS NOT NULL GROUP BY ALL)
+SELECT m::INTEGER AS month, w::INTEGER AS weekday, h::INTEGER AS hour, coalesce(receipts, 0) AS receipts, coalesce(total_sale, 0.0) AS total_sale
+FROM range(1, 13) a(m) CROSS JOIN range(1, 8) b(w) CROSS JOIN range(24) e(h) LEFT JOIN c ON c.month = m AND c.weekday = w AND c.hour = h
+"""

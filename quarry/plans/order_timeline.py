@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import neighbour_window, running_total
+from quarry.operators.ordering import cumulative, neighbour_window
 from quarry.operators.stats import quantile_columns
 from quarry.plans.common import orders
+from quarry.session import stored
 
 
 def running_revenue(spark: SparkSession, base: str) -> DataFrame:
@@ -15,9 +16,11 @@ def running_revenue(spark: SparkSession, base: str) -> DataFrame:
     all orders and per shopper, without a one-task window."""
     o = orders(spark, base, "customer_id", "order_date", "total_amount").filter(
         F.col("order_date").isNotNull())
-    overall = running_total(o, "total_amount", "order_date", name="running_total")
-    both = running_total(overall, "total_amount", "order_date", by=["customer_id"],
-                         name="customer_running_total")
+    daily = stored(o.groupBy(F.col("customer_id").alias("buyer"), F.col("order_date").alias("day")).agg(F.sum("total_amount").alias("amount")), "daily-revenue")
+    by_buyer = cumulative(daily, "amount", "day", by=["buyer"], name="customer_running_total").drop("amount")
+    overall = cumulative(stored(daily.groupBy("day").agg(F.sum("amount").alias("amount")), "revenue-by-day"), "amount", "day").drop("amount")
+    both = (o.join(by_buyer, F.col("customer_id").eqNullSafe(F.col("buyer")) & (F.col("order_date") == F.col("day"))).drop("day")
+            .join(overall, F.col("order_date") == F.col("day")))
     return both.select("order_id", "customer_id", "order_date", "total_amount",
                        F.col("running_total").cast("decimal(20,2)").alias("running_total"),
                        F.col("customer_running_total").cast("decimal(20,2)").alias("customer_running_total"))

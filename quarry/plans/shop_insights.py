@@ -3,7 +3,7 @@ baskets, spending profiles and catalogue renames."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.plans.common import order_lines, orders, ratio_pct
@@ -169,3 +169,40 @@ SELECT product_id, product_name AS old_name, replace(trim(product_name, ' '), 'P
        length(replace(trim(product_name, ' '), 'Pro', 'Professional')) > 100 AS too_long
 FROM products
 """
+
+
+def seasonal_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Each category's revenue by month, its change on the year before and how far each
+    month lies above or below the year's mean: one row per category and year, with a list
+    of twelve months each."""
+    lines = order_lines(spark, base, "order_id", "product_id", "quantity", "unit_price")
+    placed = orders(spark, base, "order_date").filter("order_date IS NOT NULL")
+    sold = lines.join(placed, "order_id").join(read_table(spark, base, "products", "product_id", "category"), "product_id")
+    amount = F.col("quantity") * F.col("unit_price")
+    sold = sold.select("category", F.year("order_date").alias("year"), F.month("order_date").alias("month"), amount.alias("amount")).filter("amount IS NOT NULL")
+    months = [F.coalesce(F.sum(F.when(F.col("month") == m, F.col("amount"))), F.lit(0)).cast("decimal(31,2)") for m in range(1, 13)]
+    yearly = sold.groupBy("category", "year").agg(F.array(*months).alias("revenue"), F.sum("amount").cast("double").alias("total"))
+
+    # A category has one row per year, so its window is short.
+    before = Window.partitionBy("category").orderBy("year")
+    last_year = F.when(F.lag("year").over(before) == F.col("year") - 1, F.lag("revenue").over(before))
+    mean = F.col("total") / 12
+    return yearly.withColumn("last_year", last_year).select(
+        "category", "year", "revenue", F.zip_with("revenue", "last_year", lambda now, then: now - then).alias("change"),
+        F.when(F.col("total") != 0, F.transform("revenue", lambda x: F.try_divide(x.cast("double"), mean))).alias("seasonal_index"))
+
+
+SEASONAL_PROFILE_SQL = """
+WITH o AS (SELECT DISTINCT ON (order_id) * FROM purchases), l AS (SELECT DISTINCT ON (order_item_id) * FROM purchase_lines),
+s AS (SELECT category, year(order_date)::INTEGER AS year, month(order_date) AS month, sum(quantity * unit_price)::DECIMAL(31,2) AS amount
+      FROM l JOIN o USING (order_id) JOIN products USING (product_id)
+      WHERE order_date IS NOT NULL AND quantity * unit_price IS NOT NULL GROUP BY ALL),
+k AS (SELECT DISTINCT category, year FROM s),
+g AS (SELECT k.*, m, coalesce(amount, 0)::DECIMAL(31,2) AS amount FROM k CROSS JOIN range(1, 13) r(m)
+      LEFT JOIN s ON s.category IS NOT DISTINCT FROM k.category AND s.year = k.year AND s.month = m),
+r AS (SELECT category, year, list(amount ORDER BY m) AS revenue, sum(amount)::DOUBLE / 12 AS mean FROM g GROUP BY ALL)
+SELECT r.category, r.year, r.revenue,
+       CASE WHEN b.year IS NOT NULL THEN [r.revenue[i] - b.revenue[i] for i in range(1, 13)] END AS change,
+       CASE WHEN r.mean <> 0 THEN [x::DOUBLE / r.mean for x in r.revenue] END AS seasonal_index
+FROM r LEFT JOIN r b ON b.category IS NOT DISTINCT FROM r.category AND b.year = r.year - 1
+"""

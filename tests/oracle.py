@@ -8,6 +8,7 @@ import math
 import os
 
 import duckdb
+from pyspark.sql import Row
 
 
 def duck(base: str, sql: str):
@@ -31,6 +32,8 @@ def _norm(v):
         return float(v)
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
+    if isinstance(v, Row):
+        v = v.asDict()  # as DuckDB returns a record
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, dict):

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import neighbour_window, running_total, with_position
+from quarry.operators.ordering import cumulative, neighbour_window, running_total, with_position
 from quarry.operators.stats import exact_quantiles, group_mode, quantile_columns
 
 
@@ -35,7 +35,7 @@ def test_position_matches_row_number(spark, tied, ranges):
     assert sorted(got.select("id", "pos").collect()) == sorted(want.select("id", "pos").collect())
 
 
-@pytest.mark.parametrize("ranges", [1, 4])
+@pytest.mark.parametrize("ranges", [1, 4, 300])
 def test_running_total_matches_range_frame(spark, tied, ranges):
     got = running_total(tied, "v", "k", by=["g"], name="rt", ranges=ranges)
     w = Window.partitionBy("g").orderBy("k").rangeBetween(Window.unboundedPreceding, Window.currentRow)
@@ -43,6 +43,13 @@ def test_running_total_matches_range_frame(spark, tied, ranges):
     assert sorted(got.select("id", "rt").collect()) == sorted(want.select("id", "rt").collect())
 
 
+def test_cumulative_carries_groups_over_ranges(spark):
+    df = spark.createDataFrame([(g, k, k % 7) for g in ("a", "b", None) for k in range(200)], "g string, k int, v int").repartition(3)
+    for ranges in (5, 150):
+        got = {(r["g"], r["k"]): r["rt"] for r in cumulative(df, "v", "k", by=["g"], name="rt", ranges=ranges).collect()}
+        assert got == {(g, k): sum(i % 7 for i in range(k + 1)) for g in ("a", "b", None) for k in range(200)}
+
+
 def test_running_total_all_null_prefix(spark):
     df = spark.createDataFrame([(1, 1, None), (2, 2, None), (3, 3, 5), (4, 3, None)], "id int, k int, v int")
     got = dict(running_total(df, "v", "k", name="rt", ranges=2).select("id", "rt").collect())
