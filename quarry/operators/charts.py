@@ -13,6 +13,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -163,41 +164,34 @@ def group_estimate(df: DataFrame, x: str, y: str, by: str) -> DataFrame:
             "lower": F.col("mean_y") - F.col("sd_y"), "upper": F.col("mean_y") + F.col("sd_y")})
 
 
-# Cumulative Poisson(1) probabilities P(K <= k) for k = 0..9, used to draw
-# bootstrap weights from a uniform hash.
-_POISSON1_CDF = [math.exp(-1) * sum(1 / math.factorial(j) for j in range(k + 1)) for k in range(10)]
-
-
 def _uniform(*cols: Column) -> Column:
     """A uniform draw in [0, 1) from a hash of the given columns."""
     h = F.xxhash64(*cols)
     return (F.abs(h % F.lit(1 << 53))).cast("double") / float(1 << 53)
 
 
-def poisson_weight(*cols: Column) -> Column:
-    """A Poisson(1) count drawn from a hash, repeatable whatever the partitioning."""
-    u = _uniform(*cols)
-    expr = F.when(u < _POISSON1_CDF[0], F.lit(0))
-    for k in range(1, len(_POISSON1_CDF)):
-        expr = expr.when(u < _POISSON1_CDF[k], F.lit(k))
-    return expr.otherwise(F.lit(len(_POISSON1_CDF)))
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _draws(copies: pa.Array, seeds: pa.Array, n: pa.Array) -> pa.Array:
+    """How often a value with so many copies comes in each of ``n`` resamples."""
+    return pa.array([np.random.default_rng(s % (1 << 63)).poisson(c, k) for c, s, k in zip(copies.to_pylist(), seeds.to_pylist(), n.to_pylist())],
+                    pa.list_(pa.int64()))
 
 
-def bootstrap_ci(df: DataFrame, x: str, y: str, id_col: str, by: str, n_boot: int = 1000,
+def bootstrap_ci(df: DataFrame, x: str, y: str, by: str, n_boot: int = 1000,
                  level: float = 0.95, seed: int = 42) -> DataFrame:
     """Percentile bootstrap interval of the mean of y at each x, per group.
 
-    Poisson bootstrap: each row enters replicate b with a Poisson(1) weight
-    hashed from (seed, row id, b), which matches resampling with replacement in
-    distribution and needs no shuffle of the copies; weighted sums per
-    (group, x, replicate) are combined map-side.  Multiplies rows by ``n_boot``.
+    Poisson bootstrap: a row would enter each resample a Poisson(1) number of times,
+    which matches drawing with replacement in distribution.  Equal rows share one draw
+    whose mean is their number, so the work grows with the distinct values, not with the
+    rows.  Draws depend on the seed and the value alone, whatever the partitions.
     """
-    d = _clean(df, [x, y]).select(F.col(by).cast("string").alias("group"), F.col(x).alias("x"),
-                                  F.col(y).cast("double").alias("y"), F.col(id_col).cast("string").alias("__id"))
-    reps = d.select("*", F.explode(F.sequence(F.lit(0), F.lit(n_boot - 1))).alias("b"))
-    w = poisson_weight(F.lit(seed), F.col("__id"), F.col("b"))
+    d = _clean(df, [x, y]).select(F.col(by).cast("string").alias("group"), F.col(x).alias("x"), F.col(y).cast("double").alias("y"))
+    values = d.groupBy("group", "x", "y").agg(F.count(F.lit(1)).alias("c"))
+    draws = _draws(F.col("c"), F.xxhash64(F.lit(seed), "group", "x", "y"), F.lit(n_boot))
+    reps = values.select("group", "x", "y", F.posexplode(draws).alias("b", "w"))
     # Decimal sums are exact, so the result does not depend on summation order.
-    sums = reps.withColumn("w", w).groupBy("group", "x", "b").agg(
+    sums = reps.groupBy("group", "x", "b").agg(
         F.sum((F.col("w") * F.col("y")).cast("decimal(30,8)")).alias("sw"), F.sum("w").alias("w"))
     means = sums.filter(F.col("w") > 0).withColumn("m", (F.col("sw") / F.col("w")).cast("double"))
     alpha = (1 - level) / 2

@@ -163,10 +163,11 @@ def with_position(df: DataFrame, order, name: str = "position", ranges: int | No
     return out
 
 
-def cumulative(per_key: DataFrame, value, order_col: str, by: list[str] | None = None,
+def cumulative(per_key: DataFrame, value, order_col, by: list[str] | None = None,
                name="running_total", ranges: int | None = None) -> DataFrame:
     """Add the sum of ``value`` over this and the lower keys of the group to a table with
-    one row per group ``by`` and ``order_col``.  ``value`` and ``name`` may be lists.
+    one row per group ``by`` and ``order_col``, a column or an order specification.
+    ``value`` and ``name`` may be lists.
 
     Each range of keys is summed on its own.  As groups lie one after the other in the
     order, only the last group of a range can go on in the next one, so the totals that
@@ -213,6 +214,22 @@ def running_total(df: DataFrame, value, order_col: str, by: list[str] | None = N
     return df.join(cum, [F.col(c).eqNullSafe(F.col(k)) for c, k in zip([*by, order_col], keys)], "left").drop(*keys)
 
 
+def ranks_in_group(df: DataFrame, value: str, by: list[str], tie: str) -> DataFrame:
+    """Add ``rank``, ``dense_rank`` and ``row`` of each row in its group, the highest
+    ``value`` first and NULL last; ``row`` numbers ties by ``tie``.
+
+    The ranks follow from counts of the group's values, summed range by range, so a
+    group that holds most rows is spread over the tasks."""
+    keys = [*by, value]
+    counts = stored(df.groupBy(*[F.col(c).alias(f"__j{i}") for i, c in enumerate(keys)]).agg(
+        F.count(F.lit(1)).alias("__c"), F.lit(1).alias("__one")), "value-counts")
+    names = [f"__j{i}" for i in range(len(keys))]
+    cum = cumulative(counts, ["__c", "__one"], (names[-1], False, False), names[:-1], ["__upto", "dense_rank"])
+    places = cum.select(*names, (F.col("__upto") - F.col("__c") + 1).alias("rank"), "dense_rank")
+    ranked = df.join(places, [F.col(c).eqNullSafe(F.col(n)) for c, n in zip(keys, names)]).drop(*names)
+    return ranked.withColumn("row", F.col("rank") + F.row_number().over(Window.partitionBy(*keys).orderBy(tie)) - 1)
+
+
 def neighbour_window(df: DataFrame, order, before: int, after: int, build,
                      block_rows: int = 1_000_000, ranges: int | None = None) -> DataFrame:
     """Evaluate a short ROWS frame (``before`` rows back, ``after`` ahead) in a

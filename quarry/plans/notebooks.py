@@ -122,8 +122,7 @@ FROM fitness_members WHERE Usage IS NOT NULL AND Miles IS NOT NULL AND NOT isnan
 def bootstrap_ci(spark: SparkSession, base: str, x: str = "Fitness", y: str = "Income", by: str = "Product",
                  n_boot: int = 1000, level: float = 0.95, seed: int = 42) -> DataFrame:
     """Percentile bootstrap interval of the mean of y at each x, per group."""
-    return charts.bootstrap_ci(_fitness(spark, base, "member_id", x, y, by), x, y, "member_id", by,
-                               n_boot, level, seed)
+    return charts.bootstrap_ci(_fitness(spark, base, x, y, by), x, y, by, n_boot, level, seed)
 
 
 def linear_fit(spark: SparkSession, base: str, x: str = "Income", y: str = "Miles", by: str = "Product",

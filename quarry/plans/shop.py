@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import full_name, is_status
 from quarry.functions.dates import date_lit
+from quarry.operators.ordering import ranks_in_group
 from quarry.plans.common import DEFAULT_AS_OF, order_lines, orders, ratio_pct, stacked_rows
 from quarry.sources.catalog import read_table
 
@@ -260,15 +261,10 @@ FROM products
 
 
 def product_rank_in_category(spark: SparkSession, base: str) -> DataFrame:
-    """Rank by price within each category, with and without gaps.  The product
-    catalogue is a fixed-size table, so a window per category stays small."""
-    p = read_table(spark, base, "products", "product_id", "category", "price")
-    w = Window.partitionBy("category").orderBy(F.col("price").desc_nulls_last())
-    w_row = Window.partitionBy("category").orderBy(F.col("price").desc_nulls_last(), "product_id")
-    return p.select("product_id", "category", "price",
-                    F.rank().over(w).cast("int").alias("price_rank"),
-                    F.dense_rank().over(w).cast("int").alias("dense_price_rank"),
-                    F.row_number().over(w_row).cast("int").alias("row_in_category"))
+    """Rank by price within each category, with and without gaps."""
+    p = ranks_in_group(read_table(spark, base, "products", "product_id", "category", "price"), "price", ["category"], "product_id")
+    return p.select("product_id", "category", "price", F.col("rank").cast("int").alias("price_rank"),
+                    F.col("dense_rank").cast("int").alias("dense_price_rank"), F.col("row").cast("int").alias("row_in_category"))
 
 
 PRODUCT_RANK_IN_CATEGORY_SQL = """

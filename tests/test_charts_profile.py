@@ -94,8 +94,8 @@ def test_ecdf_proportions(spark, sample):
 
 
 def test_bootstrap_interval_is_repeatable_and_brackets_mean(spark, sample):
-    a = charts.bootstrap_ci(sample, "k", "x", "id", "g", n_boot=200, seed=5)
-    b = charts.bootstrap_ci(sample.repartition(7), "k", "x", "id", "g", n_boot=200, seed=5)
+    a = charts.bootstrap_ci(sample, "k", "x", "g", n_boot=200, seed=5)
+    b = charts.bootstrap_ci(sample.repartition(7), "k", "x", "g", n_boot=200, seed=5)
     ra = sorted(a.collect())
     assert ra == sorted(b.collect())
     for r in ra:
@@ -103,6 +103,14 @@ def test_bootstrap_interval_is_repeatable_and_brackets_mean(spark, sample):
             assert r["ci_low"] <= r["mean_y"] <= r["ci_high"]
 
 
+def test_bootstrap_interval_matches_resampling(spark):
+    values = [1.0] * 700 + [2.0] * 250 + [40.0] * 50  # few values, many copies
+    df = spark.createDataFrame([(1, v, "g") for v in values], "k int, x double, g string")
+    row = charts.bootstrap_ci(df, "k", "x", "g", n_boot=2000).first()
+    means = np.random.default_rng(1).choice(values, (2000, len(values))).mean(axis=1)
+    assert row["n"] == 1000 and np.allclose([row["ci_low"], row["ci_high"]], np.quantile(means, [0.025, 0.975]), atol=0.1)
+
+
 def test_scatter_sample_bounded_and_repeatable(spark, sample):
     a = charts.scatter_sample(sample, "x", "y", "id", "g", n=20, seed=1)
     b = charts.scatter_sample(sample.repartition(5), "x", "y", "id", "g", n=20, seed=1)

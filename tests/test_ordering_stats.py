@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from quarry.operators.ordering import cumulative, neighbour_window, running_total, with_position
+from quarry.operators.ordering import cumulative, neighbour_window, ranks_in_group, running_total, with_position
 from quarry.operators.stats import exact_quantiles, group_mode, quantile_columns
 
 
@@ -56,6 +56,13 @@ def test_running_total_all_null_prefix(spark):
     assert got == {1: None, 2: None, 3: 5, 4: 5}
 
 
+def test_ranks_in_a_hot_group_match_windows(tied):
+    got = ranks_in_group(tied, "v", ["g"], "id").select("id", "rank", "dense_rank", "row").collect()
+    order = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last())
+    row = Window.partitionBy("g").orderBy(F.col("v").desc_nulls_last(), "id")
+    assert sorted(got) == sorted(tied.select("id", F.rank().over(order), F.dense_rank().over(order), F.row_number().over(row)).collect())
+
+
 @pytest.mark.parametrize("ranges", [1, 5])
 def test_neighbour_window_matches_rows_frame(spark, tied, ranges):
     def build(w):
