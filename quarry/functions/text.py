@@ -72,3 +72,11 @@ def fill_template(template: str, values: dict[str, Column], missing: str = "n/a"
         parts.append(F.coalesce(values[rest[start + 1:end]].cast("string"), F.lit(missing)))
         rest = rest[end + 1:]
     return F.concat(*parts) if parts else F.lit("")
+
+
+def printed_number(text: Column, to: str) -> Column:
+    """A number as pages print it: thousands commas, either minus sign, a final ``%``.
+    Other text is NULL, and so is a fraction where ``to`` is a whole type."""
+    plain = F.regexp_replace(F.regexp_replace(text, "\u2212", "-"), r"[,%\s]", "")
+    is_number = text.rlike(r"^[-\u2212]?(\d[\d,]*\.?\d*|\.\d+)\s*%?$")
+    return F.when(is_number, plain.try_cast(to))

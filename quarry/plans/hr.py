@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from quarry.functions.bins import cut_bins
 from quarry.functions.text import normalized_label
 from quarry.operators import maintenance as mt
+from quarry.operators.ledger import post_in_order
 from quarry.operators.ordering import cumulative, running_total
 from quarry.plans.common import DEFAULT_AS_OF
 from quarry.session import fresh_dir, stored
@@ -337,6 +338,35 @@ FROM accounts a LEFT JOIN s ON s.id = a.id
 """
 
 
+def transfer_ledger(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Post transfers one after another as a bank would; those that would overdraw their
+    sender are rolled back.
+
+    Each run adds a version under ``out``: the ledger of the transfers it handled, then all
+    closing balances, whose completion commits both.  The next run opens with the last
+    committed balances and leaves out what was handled before, so a batch given twice
+    moves nothing twice.  Returns the ledger of all committed runs."""
+    accounts = read_table(spark, base, "accounts", "id", "balance")
+    transfers = read_table(spark, base, "transfers").dropDuplicates(["transfer_id"])
+    out = out or fresh_dir(spark, "ledger")
+    versions = mt.committed_versions(spark, out, "balances")
+    if versions:
+        handled = spark.read.parquet(*[f"{v}/ledger" for v in versions]).select("transfer_id")
+        transfers = transfers.join(handled, "transfer_id", "left_anti")
+        last = spark.read.parquet(f"{versions[-1]}/balances").select("id", F.col("balance").alias("last"))
+        accounts = accounts.join(last, "id", "left").select("id", F.coalesce("last", "balance").alias("balance"))
+    version = f"{out}/{len(versions):08d}-{uuid.uuid4().hex[:8]}"
+    post_in_order(accounts, stored(transfers, "transfers-once")).write.parquet(f"{version}/ledger")
+
+    posted = spark.read.parquet(f"{version}/ledger").filter("state = 'posted'")
+    legs = posted.select(F.inline(F.array(F.struct(F.col("from_account").alias("id"), (-F.col("amount")).alias("change")),
+                                          F.struct(F.col("to_account").alias("id"), F.col("amount").alias("change")))))
+    changes = legs.groupBy("id").agg(F.sum("change").alias("change"))
+    closing = F.coalesce("balance", F.lit(0)) + F.coalesce("change", F.lit(0))
+    accounts.join(changes, "id", "left").select("id", closing.cast("decimal(22,2)").alias("balance")).write.parquet(f"{version}/balances")
+    return spark.read.parquet(*[f"{v}/ledger" for v in [*versions, version]]).select("transfer_id", "state", "from_balance", "to_balance")
+
+
 def payroll_audit(spark: SparkSession, base: str) -> DataFrame:
     """Every payment with its payee and the first thing wrong with it: an unknown
     employee, a missing amount, or a repeat of an earlier payment for the same date.

@@ -40,6 +40,7 @@ TABLE_SCHEMAS: dict[str, str] = {
                        "manager STRING, city STRING, gender STRING, rating DOUBLE"),
     "fitness_members": ("member_id BIGINT, Product STRING, Age INT, Gender STRING, Education INT, "
                         "MaritalStatus STRING, Usage INT, Fitness INT, Income DOUBLE, Miles DOUBLE"),
+    "population_pages": "page_id BIGINT, url STRING, captured_on DATE, html STRING",
 }
 
 
