@@ -125,20 +125,22 @@ def box_stats(df: DataFrame, cols, by: str, whis: float = 1.5) -> DataFrame:
     the outlier count, per (column, group)."""
     long = df.select(F.col(by).alias("__g"), F.inline(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in cols])))
-    long = long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
-    q = quantile_columns(long, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["column_name", "__g"])
+    # Each distinct value counts once from here on, so the join moves values and not rows.
+    long = stored(long.filter(F.col("value").isNotNull() & ~F.isnan("value"))
+                  .groupBy("column_name", "__g", "value").agg(F.count(F.lit(1)).alias("__c")), "value-counts")
+    q = quantile_columns(long, "value", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by=["column_name", "__g"], copies="__c")
     iqr = F.col("q3") - F.col("q1")
     q = q.withColumn("__lo", F.col("q1") - whis * iqr).withColumn("__hi", F.col("q3") + whis * iqr)
     q = q.withColumnsRenamed({"column_name": "__qc", "__g": "__qg"})
     j = long.join(q, [F.col("column_name") == F.col("__qc"), F.col("__g").eqNullSafe(F.col("__qg"))]).select(
-        "column_name", "__g", "value", "n", "q1", "median", "q3", "__lo", "__hi")
+        "column_name", "__g", "value", "__c", "n", "q1", "median", "q3", "__lo", "__hi")
     v = F.col("value")
     inside = (v >= F.col("__lo")) & (v <= F.col("__hi"))
     return j.groupBy("column_name", "__g").agg(
         F.first("n").alias("n"), F.first("q1").alias("q1"), F.first("median").alias("median"),
         F.first("q3").alias("q3"), F.min(F.when(inside, v)).alias("lower_whisker"),
         F.max(F.when(inside, v)).alias("upper_whisker"),
-        F.count_if(~inside).alias("outliers")).withColumnRenamed("__g", by)
+        F.sum(F.when(inside, 0).otherwise(F.col("__c"))).alias("outliers")).withColumnRenamed("__g", by)
 
 
 def iqr_outliers(df: DataFrame, cols, id_col: str, k: float = 1.5) -> DataFrame:
@@ -150,7 +152,7 @@ def iqr_outliers(df: DataFrame, cols, id_col: str, k: float = 1.5) -> DataFrame:
     iqr = F.col("q3") - F.col("q1")
     fences = q.select("column_name", (F.col("q1") - k * iqr).alias("lower_fence"),
                       (F.col("q3") + k * iqr).alias("upper_fence"))
-    j = long.join(fences, "column_name")
+    j = long.join(F.broadcast(fences), "column_name")  # one row per column
     return j.filter((F.col("value") < F.col("lower_fence")) | (F.col("value") > F.col("upper_fence"))).select(
         "column_name", id_col, "value", "lower_fence", "upper_fence")
 

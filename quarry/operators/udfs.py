@@ -39,13 +39,13 @@ def apply_elements(col: str, fn) -> Column:
 def apply_grouped(df: DataFrame, by: str, value: str) -> DataFrame:
     """A user's several-result aggregate per group (count, mean, median,
     sample deviation, extremes) run with ``applyInPandas``.  Each group is
-    first cut into slices summed separately (count, sums, extremes) so no task
-    holds a whole hot group; only the median needs the values and is found by
+    first cut into slices of up to about a million rows, summed separately (count, sums,
+    extremes), so no task holds a whole hot group; only the median needs the values and is found by
     the distributed exact-quantile operator."""
     from quarry.operators.stats import quantile_columns
 
     clean = df.filter(F.col(value).isNotNull() & ~F.isnan(F.col(value).cast("double")))
-    slices = clean.withColumn("__slice", F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(16)))
+    slices = clean.withColumn("__slice", F.shiftright(F.monotonically_increasing_id(), 20))
 
     def partial(pdf: pd.DataFrame) -> pd.DataFrame:
         v = pdf[value].astype("float64")

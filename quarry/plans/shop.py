@@ -559,20 +559,21 @@ FROM c WHERE shoppers > 1
 def recent_orders_slice(spark: SparkSession, base: str, n: int = 5, start: int = 0,
                         stop: int = 10) -> DataFrame:
     """First and last ``n`` orders (newest first, NULL dates last, then order id)
-    and the positions ``start`` to ``stop - 1``, from one global numbering."""
-    from quarry.operators.ordering import with_position
+    and the positions ``start`` to ``stop - 1``.
 
+    Only the rows asked for are sorted out, from either end, so ``n`` and ``stop`` are
+    meant for what a person looks at; for deep slices see ``ordering.with_position``."""
     o = orders(spark, base, "order_date", "total_amount")
-    numbered = with_position(o, [("order_date", False, False), ("order_id", True, True)], "position")
     total = o.agg(F.count(F.lit(1))).scalar()
-    pos = F.col("position")
-    none = F.array().cast("array<string>")
-    parts = F.concat(
-        F.when(pos < n, F.array(F.lit("head"))).otherwise(none),
-        F.when(pos >= total - n, F.array(F.lit("tail"))).otherwise(none),
-        F.when((pos >= start) & (pos < stop), F.array(F.lit("slice"))).otherwise(none))
-    return (numbered.filter((pos < n) | (pos >= total - n) | ((pos >= start) & (pos < stop)))
-            .select(F.explode(parts).alias("part"), "position", "order_id", "order_date", "total_amount"))
+    newest = [F.desc_nulls_last("order_date"), F.asc("order_id")]
+    oldest = [F.asc_nulls_first("order_date"), F.desc("order_id")]
+    place = lambda order: F.row_number().over(Window.orderBy(*order)).cast("long")
+    first = o.orderBy(*newest).limit(max(n, stop)).withColumn("position", place(newest) - 1)
+    last = o.orderBy(*oldest).limit(n).withColumn("position", total - place(oldest))
+    parts = F.filter(F.array(F.when(F.col("position") < n, "head"),
+                             F.when((F.col("position") >= start) & (F.col("position") < stop), "slice")), lambda p: p.isNotNull())
+    columns = ["part", "position", "order_id", "order_date", "total_amount"]
+    return first.withColumn("part", F.explode(parts)).select(columns).unionByName(last.withColumn("part", F.lit("tail")).select(columns))
 
 
 RECENT_ORDERS_SLICE_SQL = """
