@@ -3,6 +3,10 @@ repeat, mix the sources to their weights, and encode what is left.
 
 Each stage takes (session, documents, folder of tables) and returns a DataFrame.  Its
 result is written as Parquet, and the next stage reads that.
+
+Documents need ``doc_id``, ``text`` and ``source``; other columns, whatever their names,
+pass through unchanged.  A null text counts as an empty one, which is clean, has one empty
+line and no tokens.  A null source is a source of its own.  No rows in give no rows out.
 """
 
 from __future__ import annotations
@@ -21,29 +25,39 @@ from quarry.sources.catalog import read_table
 TOXIC_FROM = 0.5
 
 
+def with_plain_names(docs: DataFrame) -> DataFrame:
+    """``docs`` with numbered names for the columns that no stage reads, so that they can't
+    clash with columns that an operator adds."""
+    return docs.toDF(*[c if c in ("doc_id", "text", "source") else f"column_{i}" for i, c in enumerate(docs.columns)])
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose chance of being toxic is below one half."""
-    model = fit_toxicity(docs, read_table(spark, sf_dir, "labels", "doc_id", "toxic"))
-    return with_toxicity(docs, model).filter(F.col("score") < TOXIC_FROM).select(docs.columns)
+    plain = with_plain_names(docs)
+    model = fit_toxicity(plain, read_table(spark, sf_dir, "labels", "doc_id", "toxic"))
+    return with_toxicity(plain, model).filter(F.col("score") < TOXIC_FROM).select(plain.columns).toDF(*docs.columns)
 
 
 def drop_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without the long lines that five or more of them share."""
-    found = drop_repeated_lines(docs)
+    """Documents without the long lines that five or more of them share; ``n_chars``, where
+    there is such a column, counts what is left."""
+    plain = with_plain_names(docs)
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
-    return found.select(*[new[c].alias(c) if c in new else c for c in docs.columns])
+    return drop_repeated_lines(plain).select(*[new.get(c, F.col(name)).alias(c) for c, name in zip(docs.columns, plain.columns)])
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return drop_near_duplicates(docs).select(docs.columns)
+    plain = with_plain_names(docs)
+    return drop_near_duplicates(plain).select(plain.columns).toDF(*docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document as often as the mix takes it: not at all, once or twice; sorted so
     that the sources alternate in proportion to their targets."""
-    mixed = mix(docs).withColumn("finish", F.explode("finish"))
-    return mixed.orderBy("finish", "doc_id").select(docs.columns)
+    plain = with_plain_names(docs)
+    mixed = mix(plain).withColumn("finish", F.explode("finish"))
+    return mixed.orderBy("finish", "doc_id").select(plain.columns).toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
