@@ -54,6 +54,13 @@ def test_odd_rows(spark):
     assert draw_like(table.limit(0), wanted).collect() == []
 
 
+def test_large_texts_that_reach_a_task_together(spark):
+    docs = [(i, f"Word{i} x, Y{i % 3} " * 100_000) for i in range(8)]
+    table = spark.createDataFrame(docs, "doc_id long, text string").coalesce(1)
+    rows = draw_like(table, spark.createDataFrame([("x y1",)], "text string")).select("id", "n_features", "weight", "score", "rank", "n_words")
+    assert {tuple(r) for r in rows.collect()} == plain(docs, ["x y1"])
+
+
 def test_documents_like_the_target_come_first(spark):
     docs = spark.createDataFrame([(i, ("sun moon star " if i % 4 == 0 else "dust rust must ") * 20) for i in range(400)], "doc_id long, text string")
     drawn = draw_like(docs, spark.createDataFrame([("star sun moon sun moon star",)] * 50, "text string")).filter("rank IS NOT NULL")
