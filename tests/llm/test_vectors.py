@@ -50,6 +50,21 @@ def test_partners_that_differ_in_few_directions_meet_across_cells(spark, monkeyp
     assert sorted(map(tuple, vectors.near_vectors(df).collect())) == plain(rows)
 
 
+def test_vectors_are_sent_to_few_blocks(spark, monkeypatch):
+    rows = np.random.default_rng(5).normal(size=(3_000, 32))
+    compared, sent = vectors._compare, spark.sparkContext.accumulator(0)
+
+    def count(group, similarity):
+        sent.add(len(group))
+        return compared(group, similarity)
+
+    monkeypatch.setattr(vectors, "_compare", count)
+    monkeypatch.setattr(vectors, "CELL_ROWS", 30)
+    df = spark.createDataFrame(list(enumerate(rows.tolist())), "vec_id long, embedding array<double>")
+    assert vectors.near_vectors(df).count() == 3_000
+    assert 0 < sent.value < 8 * 3_000
+
+
 def test_empty_table(spark):
     assert vectors.near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).collect() == []
     nulls = spark.createDataFrame([(1, None), (2, None)], "vec_id long, embedding array<float>")
