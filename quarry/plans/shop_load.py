@@ -18,29 +18,16 @@ from pyspark.sql import functions as F
 
 from quarry.operators.maintenance import committed_versions
 from quarry.plans.common import distinct_on
-from quarry.session import fresh_dir
+from quarry.session import fresh_dir, stored
 from quarry.sources.catalog import read_table
 
 GENDERS = ["M", "F", "Other"]
 STATUSES = ["Pending", "Shipped", "Delivered", "Cancelled"]
 
 
-def _split(df: DataFrame, reason: Column) -> tuple[DataFrame, DataFrame]:
-    """Kept rows (reason NULL) and rejected rows with their reason."""
-    tagged = df.withColumn("__reason", reason)
-    kept = tagged.filter(F.col("__reason").isNull()).drop("__reason")
-    rejected = tagged.filter(F.col("__reason").isNotNull()).withColumnRenamed("__reason", "reason")
-    return kept, rejected
-
-
-def _first_copies(df: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """One row per group of identical rows, and the surplus copies."""
-    counted = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
-    kept = counted.drop("__n")
-    extra = (counted.filter(F.col("__n") > 1)
-             .select(*df.columns, F.explode(F.sequence(F.lit(2), F.col("__n"))).alias("__k"))
-             .drop("__k").withColumn("reason", F.lit("repeated copy")))
-    return kept, extra
+def _counted(df: DataFrame) -> DataFrame:
+    """One row per group of identical rows, with their number ``__n``."""
+    return df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
 
 
 def load_shop_tables(spark: SparkSession, base: str, target: str) -> DataFrame:
@@ -48,48 +35,49 @@ def load_shop_tables(spark: SparkSession, base: str, target: str) -> DataFrame:
     ``target/quarantine``; return the per-table counts."""
     stats = []
 
-    def finish(name: str, raw: DataFrame, kept: DataFrame, rejected: list[DataFrame]) -> DataFrame:
+    def finish(name: str, raw: DataFrame, judged: DataFrame) -> DataFrame:
+        """Keep the rows without a ``reason``; the others and surplus copies are rejects."""
+        # Both outputs read this table, so that rows are grouped and joined once.
+        judged = stored(judged.select(*raw.columns, "__n", "reason"), f"judged-{name}")
+        kept = judged.filter("reason IS NULL").select(*raw.columns)
         kept.write.mode("overwrite").parquet(f"{target}/clean/{name}")
-        bad = rejected[0]
-        for r in rejected[1:]:
-            bad = bad.unionByName(r)
-        bad.write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
-        stored = spark.read.schema(kept.schema).parquet(f"{target}/clean/{name}")
-        stats.append((name, raw, stored))
-        return stored
+        copies = (judged.filter("__n > 1").withColumn("__k", F.explode(F.sequence(F.lit(2), F.col("__n"))))
+                  .select(*raw.columns, F.lit("repeated copy").alias("reason")))
+        bad = judged.filter("reason IS NOT NULL").select(*raw.columns, "reason")
+        copies.unionByName(bad).write.mode("overwrite").parquet(f"{target}/quarantine/{name}")
+        clean = spark.read.schema(kept.schema).parquet(f"{target}/clean/{name}")
+        stats.append((name, raw, clean))
+        return clean
 
     # Shoppers: required names and e-mail, known gender, e-mail unique ignoring case.
     raw = read_table(spark, base, "shoppers")
-    once, copies = _first_copies(raw)
     basic = (F.when(F.col("first_name").isNull() | F.col("last_name").isNull() | F.col("email").isNull(),
                     F.lit("missing name or e-mail"))
              .when(F.col("gender").isNotNull() & ~F.col("gender").isin(*GENDERS), F.lit("unknown gender")))
-    ok, bad1 = _split(once, basic)
+    once = stored(_counted(raw).withColumn("reason", basic), "shoppers-once")
+    ok = once.filter("reason IS NULL").drop("reason")
     owner = ok.groupBy(F.lower("email").alias("__e")).agg(F.min("customer_id").alias("__owner"))
-    ok = ok.join(owner, F.lower(ok["email"]) == owner["__e"])
-    kept, bad2 = _split(ok, F.when(F.col("customer_id") != F.col("__owner"), F.lit("e-mail already used")))
-    shoppers = finish("shoppers", raw, kept.drop("__e", "__owner"), [copies, bad1, bad2.drop("__e", "__owner")])
+    ok = ok.join(owner, F.lower(ok["email"]) == owner["__e"]).drop("__e").withColumn(
+        "reason", F.when(F.col("customer_id") != F.col("__owner"), F.lit("e-mail already used"))).drop("__owner")
+    shoppers = finish("shoppers", raw, ok.unionByName(once.filter("reason IS NOT NULL")))
 
     # Products: a name is required.
     raw = read_table(spark, base, "products")
-    once, copies = _first_copies(raw)
-    kept, bad = _split(once, F.when(F.col("product_name").isNull(), F.lit("missing product name")))
-    products = finish("products", raw, kept, [copies, bad])
+    products = finish("products", raw, _counted(raw).withColumn(
+        "reason", F.when(F.col("product_name").isNull(), F.lit("missing product name"))))
 
     # Purchases: a kept shopper and a known status.
     raw = read_table(spark, base, "purchases")
-    once, copies = _first_copies(raw)
+    once = _counted(raw)
     known = shoppers.select(F.col("customer_id").alias("__s"), F.lit(True).alias("__known"))
-    j = once.join(known, once["customer_id"] == known["__s"], "left")
     reason = (F.when(F.col("customer_id").isNull(), F.lit("missing customer"))
               .when(F.col("__known").isNull(), F.lit("unknown customer"))
               .when(F.col("status").isNotNull() & ~F.col("status").isin(*STATUSES), F.lit("unknown status")))
-    kept, bad = _split(j, reason)
-    orders = finish("purchases", raw, kept.drop("__s", "__known"), [copies, bad.drop("__s", "__known")])
+    orders = finish("purchases", raw, once.join(known, once["customer_id"] == known["__s"], "left").withColumn("reason", reason))
 
     # Purchase lines: a kept purchase and a kept product.
     raw = read_table(spark, base, "purchase_lines")
-    once, copies = _first_copies(raw)
+    once = _counted(raw)
     o = orders.select(F.col("order_id").alias("__o"), F.lit(True).alias("__has_order"))
     p = products.select(F.col("product_id").alias("__p"), F.lit(True).alias("__has_product"))
     j = (once.join(o, once["order_id"] == o["__o"], "left")
@@ -97,14 +85,12 @@ def load_shop_tables(spark: SparkSession, base: str, target: str) -> DataFrame:
     reason = (F.when(F.col("__has_order").isNull(), F.lit("unknown order"))
               .when(F.col("product_id").isNull(), F.lit("missing product"))
               .when(F.col("__has_product").isNull(), F.lit("unknown product")))
-    kept, bad = _split(j, reason)
-    helper = ["__o", "__has_order", "__p", "__has_product"]
-    finish("purchase_lines", raw, kept.drop(*helper), [copies, bad.drop(*helper)])
+    finish("purchase_lines", raw, j.withColumn("reason", reason))
 
     rows = []
-    for name, raw_df, stored in stats:
+    for name, raw_df, clean in stats:
         read = raw_df.agg(F.count(F.lit(1))).first()[0]
-        kept_n = stored.agg(F.count(F.lit(1))).first()[0]
+        kept_n = clean.agg(F.count(F.lit(1))).first()[0]
         rows.append((name, read, kept_n, read - kept_n))
     return spark.createDataFrame(rows, "table_name string, rows_read bigint, rows_kept bigint, "
                                        "rows_quarantined bigint")
