@@ -5,8 +5,9 @@ others.  Each round therefore keeps two bounds of every account's balance, one a
 open transfers turned out badly for it and one as if all turned out well.  Where the
 sender's lower bound covers the amount the transfer posts, and where even the upper one
 falls short it is rolled back.  The earliest open transfer always has equal bounds, so
-every round settles some.  A few rounds settle ordinary transfers; long chains, in which
-each outcome hangs on the one before, take more.
+every round settles some, and the next one reads only accounts with open transfers to send.
+A few rounds settle ordinary transfers; long chains, in which each outcome hangs on the one
+before, take more.
 """
 
 from __future__ import annotations
@@ -84,6 +85,14 @@ def _settle(entries: DataFrame) -> DataFrame:
     return ordered.mapInArrow(run, "place long, posted boolean")
 
 
+def still_open(entries: DataFrame, new: DataFrame) -> DataFrame:
+    """What the next round needs of ``entries`` once ``new`` is settled: accounts that still
+    have an open transfer to send, without what was rolled back."""
+    waiting = entries.filter("outgoing AND posted IS NULL").join(new, "place", "left_anti").select("account").distinct()
+    known = entries.join(waiting, "account", "left_semi").join(new.withColumnRenamed("posted", "now"), "place", "left")
+    return known.withColumn("posted", F.coalesce("posted", "now")).drop("now").filter("posted IS NULL OR posted")
+
+
 def post_in_order(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     """The ledger of ``transfers`` (each ``transfer_id`` once), handled by time of request,
     then id: ``state`` is posted, rolled back where the sender's balance falls short, or
@@ -102,16 +111,19 @@ def post_in_order(accounts: DataFrame, transfers: DataFrame) -> DataFrame:
     entries = stored(with_ranges(stored(moved.unionByName(opening), "ledger-moves"), ["account", "place"]).drop("__key"), "ledger-entries")
 
     settled = entries.sparkSession.createDataFrame([], "place long, posted boolean")
-    with_outcome = lambda: entries.join(settled, "place", "left").withColumn("posted", F.when(F.col("place") < 0, True).otherwise(F.col("posted")))
+    is_opening = F.col("place") < 0
+    rest = entries.withColumn("posted", F.when(is_opening, True))
     left = entries.filter("outgoing").count()
     while left:
-        known = with_outcome()
-        new = stored(_settle(known.filter("posted IS NULL OR posted")), "ledger-settled")
-        left -= new.count()
+        new = stored(_settle(rest), "ledger-settled")
         settled = settled.unionByName(new)
+        left -= new.count()
+        if left:
+            rest = stored(still_open(rest, new), "ledger-open")
 
+    outcome = entries.join(settled, "place", "left").withColumn("posted", F.when(is_opening, True).otherwise(F.col("posted")))
     change = F.when(~F.col("posted"), 0).when(F.col("outgoing"), -F.col("cents")).otherwise(F.col("cents"))
-    changes = stored(with_outcome().select("transfer_id", "account", "place", "outgoing", "posted", change.alias("change")), "ledger-changes")
+    changes = stored(outcome.select("transfer_id", "account", "place", "outgoing", "posted", change.alias("change")), "ledger-changes")
     after = cumulative(changes, "change", "place", ["account"], "balance").filter("transfer_id IS NOT NULL")
     money = lambda outgoing: (F.max(F.when(F.col("outgoing") == outgoing, F.col("balance"))).cast("decimal(20,0)") / 100).cast("decimal(22,2)")
     handled = after.groupBy("transfer_id").agg(F.max("posted").alias("posted"), money(True).alias("from_balance"), money(False).alias("to_balance"))

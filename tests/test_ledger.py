@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 
 from conftest import data_dir
-from quarry.operators.ledger import post_in_order
+from quarry.operators.ledger import post_in_order, still_open
 from quarry.plans import hr
 from quarry.sources.catalog import TABLE_SCHEMAS, read_table
 
@@ -54,6 +54,16 @@ def test_outcome_that_hangs_on_others_and_busy_account(spark):
     assert as_dict(post_in_order(a, t)) == replay([r.asDict() for r in a.collect()], [r.asDict() for r in t.collect()])[0]
 
 
+def test_next_round_reads_only_accounts_that_wait(spark):
+    """Made-up entries: account 1 still has transfer 3 to send, accounts 2 and 3 have nothing open to send."""
+    entries = [(1, -2, False, True), (2, -3, False, True), (1, 0, True, None), (2, 0, False, None), (1, 1, True, None), (3, 1, False, None),
+               (2, 2, True, None), (1, 2, False, None), (1, 3, True, None), (3, 3, False, None)]
+    rows = spark.createDataFrame(entries, "account int, place long, outgoing boolean, posted boolean")
+    new = spark.createDataFrame([(0, True), (1, False), (2, True)], "place long, posted boolean")
+    left = still_open(rows, new).select("account", "place", "posted").collect()
+    assert {tuple(r) for r in left} == {(1, -2, True), (1, 0, True), (1, 2, True), (1, 3, None)} and len(left) == 4
+
+
 def test_empty_tables(spark):
     a, t = spark.createDataFrame([], TABLE_SCHEMAS["accounts"]), spark.createDataFrame([], TABLE_SCHEMAS["transfers"])
     assert post_in_order(a, t).count() == 0
